@@ -6,81 +6,85 @@ name. The kept value is the one with the greatest ``key``, then the greatest
 ``visibility`` (null counted as empty); remaining ties are broken on the value
 fields so the result never depends on list order. Visibility must be applied
 before folding, so that a hidden value never shadows a visible one.
+
+The list work is generated as SQL text (parsed once by Spark); the small typed
+accessors are ordinary column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilgraph.functions.visibility import fresh_name, sql_string
 from veilgraph.schema import PROP_VALUE, PROPS_MAP
 
-_VALUE_STRUCT_FIELDS = [f.name for f in PROP_VALUE.fields]
+PROPS_MAP_SQL = PROPS_MAP.simpleString()
+VALUE_SQL = PROP_VALUE.simpleString()
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def order_struct_sql(p: str) -> str:
+    """Sort key of one stored value: name, then the fold's preference order."""
+    return (
+        f"struct({p}.name AS name, {p}.key AS key, coalesce({p}.visibility, '') AS sort_visibility, "
+        f"{p}.visibility AS visibility, {p}.value_type AS value_type, {p}.long_value AS long_value, "
+        f"{p}.double_value AS double_value, {p}.string_value AS string_value, "
+        f"{p}.timestamp_value AS timestamp_value)"
+    )
 
 
-def _order_struct(p: Column) -> Column:
-    """Sort key of one stored value: name, then the fold's preference order."""
-    return F.struct(
-        p["name"].alias("name"),
-        p["key"].alias("key"),
-        F.coalesce(p["visibility"], F.lit("")).alias("sort_visibility"),
-        p["visibility"].alias("visibility"),
-        p["value_type"].alias("value_type"),
-        p["long_value"].alias("long_value"),
-        p["double_value"].alias("double_value"),
-        p["string_value"].alias("string_value"),
-        p["timestamp_value"].alias("timestamp_value"),
+def _value_struct_sql(s: str) -> str:
+    return (
+        f"struct({s}.key AS key, {s}.visibility AS visibility, {s}.value_type AS value_type, "
+        f"{s}.long_value AS long_value, {s}.double_value AS double_value, "
+        f"{s}.string_value AS string_value, {s}.timestamp_value AS timestamp_value)"
     )
 
 
-def _value_struct(s: Column) -> Column:
-    return F.struct(
-        s["key"].alias("key"),
-        s["visibility"].alias("visibility"),
-        s["value_type"].alias("value_type"),
-        s["long_value"].alias("long_value"),
-        s["double_value"].alias("double_value"),
-        s["string_value"].alias("string_value"),
-        s["timestamp_value"].alias("timestamp_value"),
+def sorted_values_sql(properties: str, name: str | None = None) -> str:
+    """SQL: the values (all names, or one name) as sort structs in fold order."""
+    p, q = fresh_name("p"), fresh_name("p")
+    keep = f"{p}.name IS NOT NULL" if name is None else f"{p}.name = {sql_string(name)}"
+    return (
+        f"array_sort(transform(filter(coalesce({properties}, array()), {p} -> {keep}), "
+        f"{q} -> {order_struct_sql(q)}))"
     )
 
 
-def fold_properties(properties: Column | str) -> Column:
-    """Fold a property list into ``map<name, struct<key, visibility, value...>>``.
+def fold_sorted_sql(ordered: str) -> str:
+    """SQL: fold an already sorted column (see :func:`sorted_values_sql`) into a map.
 
-    Null or empty input gives an empty map. Entries with a null name are dropped,
-    since a map key cannot be null.
+    The last entry of each name is the greatest, so it is the one kept.
+    ``ordered`` should be a column reference: it is read once per entry.
     """
-    properties = _col(properties)
-    named = F.filter(F.coalesce(properties, F.array()), lambda p: p["name"].isNotNull())
-    ordered = F.array_sort(F.transform(named, _order_struct))
-    last_per_name = F.filter(
-        ordered,
-        lambda s, i: (i == F.size(ordered) - 1)
-        | (F.get(ordered, i + 1)["name"] != s["name"]),
-    )
-    entries = F.transform(
-        last_per_name, lambda s: F.struct(s["name"].alias("key"), _value_struct(s).alias("value"))
-    )
-    return F.coalesce(F.map_from_entries(entries), F.create_map().cast(PROPS_MAP))
+    s, i, t = fresh_name("s"), fresh_name("i"), fresh_name("s")
+    last = f"filter({ordered}, ({s}, {i}) -> {i} = size({ordered}) - 1 OR get({ordered}, {i} + 1).name <> {s}.name)"
+    entries = f"transform({last}, {t} -> struct({t}.name AS key, {_value_struct_sql(t)} AS value))"
+    return f"coalesce(map_from_entries({entries}), CAST(map() AS {PROPS_MAP_SQL}))"
 
 
-def folded_value(properties: Column | str, name: str) -> Column:
-    """The value a fold keeps for one name, without building the whole map.
+def with_folded(df: DataFrame, properties: str, out: str = "props") -> DataFrame:
+    """Add ``out``: the fold of the property list in column ``properties``.
 
-    Returns a struct with the value fields (``key, visibility, value_type,
-    long_value, double_value, string_value, timestamp_value``), or null when the
-    name is absent. Cheaper than ``fold_properties(...)[name]`` when only one or
-    two names are needed. Select it into a column before reading several of its
-    fields, so that the list is scanned once.
+    Done in two projections so the sorted list is built once per row.
     """
-    properties = _col(properties)
-    same_name = F.filter(F.coalesce(properties, F.array()), lambda p: p["name"] == F.lit(name))
-    return F.array_max(F.transform(same_name, _order_struct))
+    tmp = fresh_name("sorted")
+    staged = df.withColumn(tmp, F.expr(sorted_values_sql(properties)))
+    return staged.withColumn(out, F.expr(fold_sorted_sql(tmp))).drop(tmp)
+
+
+def folded_value_sql(properties: str, name: str) -> str:
+    """SQL: the value a fold keeps for one name, or null when absent.
+
+    The result has the value fields (``key, visibility, value_type,
+    long_value, double_value, string_value, timestamp_value``). Cheaper than
+    folding the whole list when only a name or two are needed.
+    """
+    return f"array_max({sorted_values_sql(properties, name)})"
+
+
+def folded_value(properties: str, name: str) -> Column:
+    return F.expr(folded_value_sql(properties, name))
 
 
 def as_long(value: Column) -> Column:
@@ -106,35 +110,32 @@ def as_number(value: Column) -> Column:
     return (
         F.when(value["value_type"].isin("long", "int"), value["long_value"].cast("double"))
         .when(value["value_type"] == F.lit("double"), value["double_value"])
-        .when(
-            (value["value_type"] == F.lit("string")) & numeric_text,
-            text.try_cast("double"),
-        )
+        .when((value["value_type"] == F.lit("string")) & numeric_text, text.try_cast("double"))
     )
 
 
-def timestamp_text(ts: Column) -> Column:
-    """ISO-8601 UTC rendering with microseconds, whatever the session time zone."""
-    return F.date_format(
-        F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-    )
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
-def value_text(value: Column) -> Column:
-    """Render a property value (a stored property or a value struct) as text.
+def value_text_sql(v: str) -> str:
+    """SQL: a property value rendered as text.
 
     Integers in decimal, doubles in shortest round-trip form, strings unchanged,
-    timestamps as ISO-8601 UTC with microseconds.
+    timestamps as ISO-8601 UTC with microseconds whatever the session time zone.
     """
-    vt = value["value_type"]
+    ts = f"date_format(to_utc_timestamp({v}.timestamp_value, current_timezone()), {sql_string(TIMESTAMP_FORMAT)})"
     return (
-        F.when(vt.isin("long", "int"), value["long_value"].cast("string"))
-        .when(vt == F.lit("double"), value["double_value"].cast("string"))
-        .when(vt == F.lit("string"), value["string_value"])
-        .when(vt == F.lit("timestamp"), timestamp_text(value["timestamp_value"]))
+        f"(CASE WHEN {v}.value_type IN ('long', 'int') THEN CAST({v}.long_value AS STRING) "
+        f"WHEN {v}.value_type = 'double' THEN CAST({v}.double_value AS STRING) "
+        f"WHEN {v}.value_type = 'string' THEN {v}.string_value "
+        f"WHEN {v}.value_type = 'timestamp' THEN {ts} END)"
     )
 
 
+def value_text(v: str) -> Column:
+    return F.expr(value_text_sql(v))
+
+
 def make_value(
     value_type: str,
     key: str = "",
@@ -142,7 +143,6 @@ def make_value(
     long_value: int | None = None,
     double_value: float | None = None,
     string_value: str | None = None,
-    timestamp_value: Column | None = None,
 ) -> Column:
     """A literal value struct of the folded map's value type."""
     return F.struct(
@@ -152,26 +152,20 @@ def make_value(
         F.lit(long_value).cast("bigint").alias("long_value"),
         F.lit(double_value).cast("double").alias("double_value"),
         F.lit(string_value).cast("string").alias("string_value"),
-        (timestamp_value if timestamp_value is not None else F.lit(None))
-        .cast("timestamp")
-        .alias("timestamp_value"),
+        F.lit(None).cast("timestamp").alias("timestamp_value"),
     )
 
 
 def with_property(props: Column | str, name: str, value: Column) -> Column:
     """Insert or replace one entry of a folded map; a null map counts as empty."""
-    props = F.coalesce(_col(props), F.create_map().cast(PROPS_MAP))
+    props = F.col(props) if isinstance(props, str) else props
+    props = F.coalesce(props, F.create_map().cast(PROPS_MAP))
     return F.map_concat(
         F.map_filter(props, lambda k, _: k != F.lit(name)), F.create_map(F.lit(name), value)
     )
 
 
-def plain_values(props: Column | str) -> Column:
-    """``map<name, text>`` of a folded map, without key or visibility."""
-    props = _col(props)
-    rendered = F.transform_values(props, lambda _, v: value_text(v))
-    return F.map_filter(rendered, lambda _, v: v.isNotNull())
-
-
-def value_fields() -> list[str]:
-    return list(_VALUE_STRUCT_FIELDS)
+def plain_values_sql(props: str) -> str:
+    """SQL: ``map<name, text>`` of a folded map, without key or visibility."""
+    k, v, k2, v2 = fresh_name("k"), fresh_name("v"), fresh_name("k"), fresh_name("v")
+    return f"map_filter(transform_values({props}, ({k}, {v}) -> {value_text_sql(v)}), ({k2}, {v2}) -> {v2} IS NOT NULL)"

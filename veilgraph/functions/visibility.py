@@ -14,12 +14,17 @@ that collapses to a single ``1`` is allowed, so a malformed label can never
 pass. Common labels (empty, a single token) take a short path with no regular
 expression work.
 
+Expressions are generated as SQL text and parsed once by Spark, which keeps
+plan construction cheap; the functions ending in ``_sql`` return that text so
+it can be nested inside other SQL expressions and lambdas.
+
 This is a filter for trusted jobs, not an access barrier: whoever can read the
 files can read every element.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -29,6 +34,7 @@ TOKEN_CHARS = r"A-Za-z0-9_\-:./"
 _LEGAL_LABEL = rf"^[{TOKEN_CHARS}&|()]+$"
 _SINGLE_TOKEN = rf"^[{TOKEN_CHARS}]+$"
 _PIECES = rf"[{TOKEN_CHARS}]+|[&|()]"
+_TOKEN = rf"[{TOKEN_CHARS}]+"
 
 # Collapse rules for a string over the alphabet 0 1 & | ( ). A chain of one
 # operator only, spanning a whole group (or the whole string), becomes one digit.
@@ -42,78 +48,92 @@ _COLLAPSE_RULES = (
     (r"\(([01])\)", "$1"),
 )
 
+_names = itertools.count()
+
+
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fresh_name(stem: str = "x") -> str:
+    """A lambda variable name that cannot clash with an enclosing lambda."""
+    return f"vg_{stem}{next(_names)}"
 
-def tokens_column(tokens: Iterable[str] | Column) -> Column:
-    """An ``array<string>`` column of held tokens, from a literal list or a column."""
-    if isinstance(tokens, Column):
+
+def tokens_sql(tokens: Iterable[str] | str) -> str:
+    """SQL for the held tokens: a literal array from a collection, or, given a
+    string, that string as an ``array<string>`` expression (such as a column)."""
+    if isinstance(tokens, str):
         return tokens
     values = sorted({t for t in tokens if t is not None})
     if not values:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(t) for t in values])
+        return "CAST(array() AS array<string>)"
+    return "array(" + ", ".join(sql_string(t) for t in values) + ")"
 
 
-def _collapse_once(expr: Column) -> Column:
-    for pattern, replacement in _COLLAPSE_RULES:
-        expr = F.regexp_replace(expr, pattern, replacement)
-    return expr
-
-
-def _evaluate_compound(label: Column, tokens: Column) -> Column:
-    pieces = F.regexp_extract_all(label, F.lit(_PIECES), 0)
-    digits = F.array_join(
-        F.transform(
-            pieces,
-            lambda p: F.when(p.isin("&", "|", "(", ")"), p)
-            .when(F.array_contains(tokens, p), F.lit("1"))
-            .otherwise(F.lit("0")),
-        ),
-        "",
+def _compound_sql(label: str, held: str) -> str:
+    p, acc, ignored = fresh_name("p"), fresh_name("acc"), fresh_name("n")
+    digits = (
+        f"array_join(transform(regexp_extract_all({label}, {sql_string(_PIECES)}, 0), "
+        f"{p} -> CASE WHEN {p} IN ('&', '|', '(', ')') THEN {p} "
+        f"WHEN array_contains({held}, {p}) THEN '1' ELSE '0' END), '')"
     )
+    step = acc
+    for pattern, replacement in _COLLAPSE_RULES:
+        step = f"regexp_replace({step}, {sql_string(pattern)}, {sql_string(replacement)})"
     # Each pass removes at least one level of parentheses, so the number of
     # opening parentheses plus one passes always suffices.
-    passes = F.size(F.split(label, r"\(", -1))
-    collapsed = F.aggregate(
-        F.array_repeat(F.lit(0), passes),
-        digits,
-        lambda acc, _: _collapse_once(acc),
+    passes = f"size(split({label}, {sql_string(chr(92) + '(')}, -1))"
+    return f"(aggregate(array_repeat(0, {passes}), {digits}, ({acc}, {ignored}) -> {step}) = '1')"
+
+
+def label_allowed_sql(label: str, tokens: Iterable[str] | str) -> str:
+    """SQL boolean: may a reader holding ``tokens`` see ``label``? Never null."""
+    held = tokens_sql(tokens)
+    return (
+        f"(CASE WHEN {label} IS NULL OR {label} = '' THEN true "
+        f"WHEN {label} RLIKE {sql_string(_SINGLE_TOKEN)} THEN coalesce(array_contains({held}, {label}), false) "
+        f"WHEN NOT ({label} RLIKE {sql_string(_LEGAL_LABEL)}) THEN false "
+        f"ELSE coalesce({_compound_sql(label, held)}, false) END)"
     )
-    return collapsed == F.lit("1")
 
 
-def label_allowed(label: Column | str, tokens: Iterable[str] | Column) -> Column:
+def label_allowed(label: str, tokens: Iterable[str] | str) -> Column:
     """Boolean column: may a reader holding ``tokens`` see an element with ``label``?
 
-    ``tokens`` is a literal collection or an ``array<string>`` column (for
-    example the scalar subquery of :func:`veilgraph.sources.grants.user_tokens`).
-    The result is never null.
+    ``label`` is a column name or SQL expression; ``tokens`` a literal
+    collection or the SQL of an ``array<string>`` column (such as ``auths``).
     """
-    label = F.col(label) if isinstance(label, str) else label
-    held = tokens_column(tokens)
-    return (
-        F.when(label.isNull() | (label == F.lit("")), F.lit(True))
-        .when(label.rlike(_SINGLE_TOKEN), F.coalesce(F.array_contains(held, label), F.lit(False)))
-        .when(~label.rlike(_LEGAL_LABEL), F.lit(False))
-        .otherwise(F.coalesce(_evaluate_compound(label, held), F.lit(False)))
-    )
+    return F.expr(label_allowed_sql(label, tokens))
 
 
-def label_malformed(label: Column | str) -> Column:
-    """Boolean column: is the label malformed (denied whatever tokens are held)?
+def label_malformed_sql(label: str) -> str:
+    """SQL boolean: is the label malformed (denied whatever tokens are held)?
 
-    A well-formed label evaluates to 1 when every token is held, so a label is
-    malformed exactly when it is denied even to a reader holding all of its own
-    tokens.
+    A well-formed label is true when all of its own tokens are held, so a label
+    is malformed exactly when it is denied to a reader holding all of them.
     """
-    label = F.col(label) if isinstance(label, str) else label
-    own_tokens = F.regexp_extract_all(
-        F.coalesce(label, F.lit("")), F.lit(rf"[{TOKEN_CHARS}]+"), 0
-    )
-    return ~label_allowed(label, own_tokens)
+    own = f"regexp_extract_all(coalesce({label}, ''), {sql_string(_TOKEN)}, 0)"
+    return f"(NOT {label_allowed_sql(label, own)})"
+
 
+def label_malformed(label: str) -> Column:
+    return F.expr(label_malformed_sql(label))
 
-def allowed_properties(properties: Column | str, tokens: Iterable[str] | Column) -> Column:
+
+def allowed_properties_sql(properties: str, tokens: Iterable[str] | str) -> str:
+    """SQL for the property list reduced to the entries the tokens allow."""
+    p = fresh_name("p")
+    return f"filter({properties}, {p} -> {label_allowed_sql(f'{p}.visibility', tokens)})"
+
+
+def allowed_properties(properties: str, tokens: Iterable[str] | str) -> Column:
     """The stored property list reduced to the entries the tokens allow."""
-    properties = F.col(properties) if isinstance(properties, str) else properties
-    held = tokens_column(tokens)
-    return F.filter(properties, lambda p: label_allowed(p["visibility"], held))
+    return F.expr(allowed_properties_sql(properties, tokens))
+
+
+def denied_properties_sql(properties: str, tokens: Iterable[str] | str) -> str:
+    """SQL count of property values the tokens deny."""
+    p = fresh_name("p")
+    return f"size(filter(coalesce({properties}, array()), {p} -> NOT {label_allowed_sql(f'{p}.visibility', tokens)}))"

@@ -7,10 +7,14 @@ are legal. Operators return new graphs or tables and never alter their input.
 
 Graphs loaded from the element store (:func:`load_graph`) carry these columns:
 
-- vertices: ``id, row_key, added, visibility, props``; ``added`` marks a bare
-  vertex brought in because an edge names it while no visible vertex has that
-  id; such a vertex has a null ``row_key`` and an empty ``props`` map.
-- edges: ``row_key, src, dst, from_key, to_key, label, visibility, props``.
+- vertices: ``id, row_key, added, visibility, properties, props``; ``added``
+  marks a bare vertex brought in because an edge names it while no visible
+  vertex has that id; such a vertex has a null ``row_key`` and an empty
+  ``props`` map. ``properties`` is the allowed stored list (all values), and
+  ``props`` its fold (one value per name).
+- edges: ``row_key, src, dst, from_key, to_key, label, visibility, properties, props``.
+
+Unused columns cost nothing: Catalyst prunes them back to the scan.
 """
 
 from __future__ import annotations
@@ -21,8 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilgraph.functions.properties import as_long, fold_properties, folded_value
-from veilgraph.functions.visibility import allowed_properties, label_allowed, tokens_column
+from veilgraph.functions.properties import as_long, folded_value, with_folded
+from veilgraph.functions.visibility import allowed_properties_sql, label_allowed_sql, tokens_sql
 from veilgraph.schema import IN_ID_PROPERTY, OUT_ID_PROPERTY, PROPS_MAP, VERTEX_ID_PROPERTY
 from veilgraph.sources import store
 
@@ -39,45 +43,37 @@ class Graph:
         return Graph(self.vertices, edges)
 
 
-def visible_to(elements: DataFrame, tokens: Iterable[str] | Column) -> DataFrame:
+def visible_to(elements: DataFrame, tokens: Iterable[str] | str) -> DataFrame:
     """Elements whose own label the tokens allow, each with only its allowed properties.
 
     A denied element vanishes with all its properties; a denied property
     vanishes alone. An edge is judged by its own label, never by its ends.
     """
-    held = tokens_column(tokens)
-    return elements.where(label_allowed("visibility", held)).withColumn(
-        "properties", allowed_properties("properties", held)
+    held = tokens_sql(tokens)
+    return elements.where(F.expr(label_allowed_sql("visibility", held))).withColumn(
+        "properties", F.expr(allowed_properties_sql("properties", held))
     )
 
 
 def to_vertices(visible: DataFrame) -> DataFrame:
     """Fold each visible vertex's property list into ``props`` (one entry per name)."""
-    return visible.select("row_key", "visibility", fold_properties("properties").alias("props"))
+    return with_folded(visible, "properties").select("row_key", "visibility", "props")
 
 
 def to_edges(visible: DataFrame) -> DataFrame:
     """Fold each visible edge's property list, keeping its ends and label."""
-    return visible.select(
-        "row_key",
-        "from_key",
-        "to_key",
-        "label",
-        "visibility",
-        fold_properties("properties").alias("props"),
+    return with_folded(visible, "properties").select(
+        "row_key", "from_key", "to_key", "label", "visibility", "props"
     )
 
 
-def _staged_visible(rows: DataFrame, envelope: list[str], held: Column) -> DataFrame:
+def _staged_visible(rows: DataFrame, envelope: list[str], held: str) -> DataFrame:
     """Per stored row: the envelope, whether its label is allowed, and its allowed
     properties (null on denied rows, which never need them)."""
-    allowed = label_allowed("visibility", held)
-    return rows.select(
-        "graph_name",
-        "written_at",
-        *envelope,
-        allowed.alias("allowed"),
-        F.when(allowed, allowed_properties("properties", held)).alias("properties"),
+    allowed = label_allowed_sql("visibility", held)
+    staged = rows.select("graph_name", "written_at", *envelope, "properties", F.expr(allowed).alias("allowed"))
+    return staged.withColumn(
+        "properties", F.when(F.col("allowed"), F.expr(allowed_properties_sql("properties", held)))
     )
 
 
@@ -97,7 +93,7 @@ def _typed_longs(df: DataFrame, names: dict[str, str], keep: list[str]) -> DataF
     )
 
 
-def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] | Column) -> DataFrame:
+def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str) -> DataFrame:
     """Current vertices of a named graph visible under ``tokens``, with ids.
 
     Columns: row_key, visibility, id (null when the folded ``__LongId`` is missing
@@ -105,12 +101,12 @@ def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] |
     the fold are computed per stored row before the current version is picked,
     so the version shuffle moves narrow values; denied rows carry no properties.
     """
-    held = tokens_column(tokens)
+    held = tokens_sql(tokens)
     rows = store.graph_rows(stored, graph)
     staged = _staged_visible(rows, ["row_key", "visibility"], held)
     keep = ["graph_name", "row_key", "written_at", "visibility", "allowed"]
     typed = _typed_longs(staged, {"id": VERTEX_ID_PROPERTY}, keep)
-    folded = typed.select(*keep, "id", "properties", fold_properties("properties").alias("props"))
+    folded = with_folded(typed, "properties")
     current = store.current_versions(
         folded, ["visibility", "allowed", "id", "properties", "props", "written_at"]
     )
@@ -118,7 +114,7 @@ def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] |
     return out if graph is None else out.drop("graph_name")
 
 
-def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | Column) -> DataFrame:
+def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str) -> DataFrame:
     """Current edges of a named graph visible under ``tokens``, with end ids.
 
     Columns: row_key, from_key, to_key, label, visibility, src, dst (null when the
@@ -126,15 +122,13 @@ def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | Col
     properties (allowed only) and props (folded). An edge is judged by its own
     label only.
     """
-    held = tokens_column(tokens)
+    held = tokens_sql(tokens)
     rows = store.graph_rows(stored, graph)
     envelope = ["row_key", "from_key", "to_key", "label", "visibility"]
     staged = _staged_visible(rows, envelope, held)
     keep = ["graph_name", "written_at", *envelope, "allowed"]
     typed = _typed_longs(staged, {"src": OUT_ID_PROPERTY, "dst": IN_ID_PROPERTY}, keep)
-    folded = typed.select(
-        *keep, "src", "dst", "properties", fold_properties("properties").alias("props")
-    )
+    folded = with_folded(typed, "properties")
     current = store.current_versions(
         folded,
         ["from_key", "to_key", "label", "visibility", "allowed", "src", "dst", "properties", "props", "written_at"],
@@ -196,7 +190,7 @@ def load_graph(
     stored_vertices: DataFrame,
     stored_edges: DataFrame,
     graph: str,
-    tokens: Iterable[str] | Column,
+    tokens: Iterable[str] | str,
 ) -> Graph:
     """The analytic graph of a named graph as a reader holding ``tokens`` sees it.
 
@@ -208,8 +202,8 @@ def load_graph(
     """
     v = load_vertices(stored_vertices, graph, tokens)
     e = load_edges(stored_edges, graph, tokens)
-    v = v.where(F.col("id").isNotNull()).select("id", "row_key", "visibility", "props")
+    v = v.where(F.col("id").isNotNull()).select("id", "row_key", "visibility", "properties", "props")
     e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
-        "row_key", "src", "dst", "from_key", "to_key", "label", "visibility", "props"
+        "row_key", "src", "dst", "from_key", "to_key", "label", "visibility", "properties", "props"
     )
     return build_graph(v, e, order="row_key", default={"props": F.create_map().cast(PROPS_MAP)})

@@ -63,3 +63,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def work_dir(spark: SparkSession, name: str = "work") -> str:
+    """A fresh folder for job outputs, inside the session's shared checkpoint folder.
+
+    Job outputs must be readable by every executor, so they go beside the
+    checkpoints rather than to a machine-local temporary folder.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"

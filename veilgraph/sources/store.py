@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilgraph.schema import EDGE, VERTEX
+from veilgraph.schema import EDGE, GRANTS, REINDEX_KEYS, STORED_EDGE, STORED_VERTEX, VERTEX
 
 VERTEX_TABLE = "graph_vertices"
 EDGE_TABLE = "graph_edges"
@@ -37,8 +37,24 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+SCHEMAS = {
+    VERTEX_TABLE: STORED_VERTEX,
+    EDGE_TABLE: STORED_EDGE,
+    GRANTS_TABLE: GRANTS,
+    REINDEX_TABLE: REINDEX_KEYS,
+}
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, table))
+    """Read one store table with its declared schema (no footer inference).
+
+    A table written partitioned by ``graph_name`` (see
+    :mod:`veilgraph.sinks.store`) reads back the same way.
+    """
+    reader = spark.read
+    if table in SCHEMAS:
+        reader = reader.schema(SCHEMAS[table])
+    return reader.parquet(table_path(root, table))
 
 
 def stored_vertices(spark: SparkSession, root: str) -> DataFrame:
