@@ -1,5 +1,152 @@
-"""Placeholder replaced below."""
-def incremental_index_stream(spark, root):
-    raise NotImplementedError
-def stream_visible_counts(spark, root):
-    raise NotImplementedError
+"""Keeping the index and visible counts current from element writes read as streams.
+
+Both element tables are read with Structured Streaming. A streaming aggregate
+on ``(kind, graph_name, row_key)`` keeps the newest stored version of every
+element in the state store (``max_by`` on ``written_at``), so a late older
+version never replaces a newer one and a repeated write changes nothing. In
+update mode each micro-batch emits the elements it touched with their newest
+version, and ``foreachBatch`` writes a *delta* for them into its own epoch
+folder: their index rows, or a marker when the newest version is hidden.
+
+Readers merge on read: for every element the rows of its highest epoch win.
+A micro-batch only writes what it touched, so the cost follows the change rate,
+not the index size. A restart from the checkpoint replays at most the last
+uncommitted epoch, whose folder is overwritten, so nothing is counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from veilgraph.functions.visibility import allowed_properties_sql, label_allowed_sql, tokens_sql
+from veilgraph.plans.reads import user_tokens
+from veilgraph.schema import EDGE, INDEX_COLUMNS, STORED_EDGE, STORED_VERTEX, VERTEX
+from veilgraph.session import work_dir
+from veilgraph.sinks.index import index_rows
+from veilgraph.sources.store import EDGE_TABLE, VERTEX_TABLE, table_path
+
+ENVELOPE = ["from_key", "to_key", "label", "visibility", "properties"]
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A store table as a stream of its files, oldest first.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter, since file streams read folders.
+    """
+    path = table_path(root, table)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def element_stream(spark: SparkSession, root: str, graph: str | None = "main") -> DataFrame:
+    """Writes of both element tables as one stream with a ``kind`` column."""
+    v = stream_table(spark, root, VERTEX_TABLE, STORED_VERTEX).select(
+        F.lit(VERTEX).alias("kind"),
+        "graph_name",
+        "row_key",
+        F.lit(None).cast("string").alias("from_key"),
+        F.lit(None).cast("string").alias("to_key"),
+        F.lit(None).cast("string").alias("label"),
+        "visibility",
+        "properties",
+        "written_at",
+    )
+    e = stream_table(spark, root, EDGE_TABLE, STORED_EDGE).select(
+        F.lit(EDGE).alias("kind"), "graph_name", "row_key", *ENVELOPE, "written_at"
+    )
+    both = v.unionByName(e)
+    return both if graph is None else both.where(F.col("graph_name") == F.lit(graph))
+
+
+def newest_versions(writes: DataFrame) -> DataFrame:
+    """Streaming aggregate: the newest stored version of every element so far."""
+    return writes.groupBy("kind", "graph_name", "row_key").agg(
+        *[F.max_by(c, F.col("written_at")).alias(c) for c in ENVELOPE],
+        F.max("written_at").alias("written_at"),
+    )
+
+
+def _run(updates: DataFrame, out: str, write_delta, trigger_once: bool = True) -> None:
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        write_delta(batch).write.mode("overwrite").parquet(f"{out}/deltas/epoch={epoch}")
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(each_batch).option(
+        "checkpointLocation", f"{out}/_checkpoint"
+    )
+    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    query = writer.start()
+    query.awaitTermination()
+
+
+def merged(spark: SparkSession, out: str, keys=("kind", "row_key")) -> DataFrame:
+    """Merge the deltas on read: per element, the rows of its highest epoch."""
+    deltas = spark.read.parquet(f"{out}/deltas")
+    latest = deltas.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
+    return deltas.join(latest, [*keys, "epoch"], "left_semi")
+
+
+def run_index_stream(spark: SparkSession, root: str, out: str, graph: str = "main", user: str = "svc_indexer") -> None:
+    """Consume all available element writes and upsert index deltas under ``out``."""
+    held = tokens_sql(user_tokens(spark, root, user))
+    updates = newest_versions(element_stream(spark, root, graph))
+
+    def delta(batch: DataFrame) -> DataFrame:
+        allowed = F.expr(label_allowed_sql("visibility", held))
+        checked = batch.withColumn("present", allowed).withColumn(
+            "properties", F.when(F.col("present"), F.expr(allowed_properties_sql("properties", held)))
+        )
+        rows = index_rows(checked.where("present")).withColumn("present", F.lit(True))
+        gone = checked.where(~F.col("present")).select(
+            "kind", "row_key", *[F.lit(None).cast("string").alias(c) for c in INDEX_COLUMNS[2:]], "present"
+        )
+        return rows.select(*INDEX_COLUMNS, "present").unionByName(gone)
+
+    _run(updates, out, delta)
+
+
+def incremental_index_stream(
+    spark: SparkSession, root: str, graph: str = "main", user: str = "svc_indexer", out: str | None = None
+) -> DataFrame:
+    """Keep the index current from the element writes; returns the merged index.
+
+    The stream is run, then started again from its checkpoint (which finds
+    nothing new and must not double anything), and the index is read back.
+    """
+    out = out or work_dir(spark, "index-stream")
+    run_index_stream(spark, root, out, graph, user)
+    run_index_stream(spark, root, out, graph, user)
+    return merged(spark, out).where("present").select(*INDEX_COLUMNS)
+
+
+def run_visible_counts(spark: SparkSession, root: str, out: str, graph: str = "main", user: str = "user_001") -> None:
+    """Consume all available writes, recording per touched element whether it is visible."""
+    held = tokens_sql(user_tokens(spark, root, user))
+    updates = newest_versions(element_stream(spark, root, graph))
+
+    def delta(batch: DataFrame) -> DataFrame:
+        return batch.select("kind", "row_key", F.expr(label_allowed_sql("visibility", held)).alias("visible"))
+
+    _run(updates, out, delta)
+
+
+def stream_visible_counts(
+    spark: SparkSession, root: str, graph: str = "main", user: str = "user_001", out: str | None = None
+) -> DataFrame:
+    """Per kind, how many current elements of the graph the reader sees, kept from
+    the element streams (run, then restarted from the checkpoint)."""
+    out = out or work_dir(spark, "visible-stream")
+    run_visible_counts(spark, root, out, graph, user)
+    run_visible_counts(spark, root, out, graph, user)
+    return merged(spark, out).groupBy("kind").agg(F.count_if("visible").alias("visible"))
