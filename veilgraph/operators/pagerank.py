@@ -14,7 +14,7 @@ def pagerank(
     tol: float = 1e-4,
     reset: float = 0.15,
     max_iter: int | None = None,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
     bucket_edges: int | None = None,
     rounds_per_job: int = 2,
 ) -> DataFrame:

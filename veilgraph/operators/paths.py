@@ -21,7 +21,7 @@ def shortest_routes(
     weight: str = "weight",
     with_paths: bool = True,
     max_iter: int | None = None,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
     bucket_edges: int | None = None,
     rounds_per_job: int = 2,
 ) -> DataFrame:
@@ -101,7 +101,7 @@ def shortest_routes(
 def landmark_distances(
     g: Graph,
     landmarks: Iterable[int],
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
     bucket_edges: int | None = None,
     rounds_per_job: int = 2,
 ) -> DataFrame:

@@ -5,8 +5,10 @@ Iterative graph algorithms join the vertices that send in a round (the
 the vertex state. Re-shuffling the edge table every round would dominate the
 cost, so :class:`EdgeIndex` lays the edges out once:
 
-- edges are hash-partitioned by ``(source, bucket)`` and sorted within each
-  partition, then checkpointed, so every round reads them in place;
+- edges are written once as a table bucketed by ``(source, bucket)`` and
+  sorted within buckets, in the session's shared checkpoint folder; Spark
+  reads a bucketed table with its hash partitioning, so every round joins the
+  edges in place and only the frontier is shuffled to them;
 - a vertex with many out-edges (a hub) has its edges spread over several
   buckets, so no task holds a hub's whole fan-out;
 - a per-vertex bucket count (``fanout``) is partitioned like the vertex state,
@@ -16,9 +18,11 @@ cost, so :class:`EdgeIndex` lays the edges out once:
 Messages are combined per target with an ordinary aggregate, which Spark
 combines map-side before the shuffle. The vertex state is kept hash-partitioned
 by id with the same partition count, so joining combined messages into the
-state needs no further shuffle. Each round's state is persisted and, every
-``checkpoint_every`` rounds, checkpointed to the session's shared checkpoint
-folder, which cuts the lineage and survives lost executors.
+state needs no further shuffle. The state is persisted after every job (which
+keeps its partitioning) and, every ``checkpoint_every`` jobs, written as a
+table bucketed by id in the shared checkpoint folder, which cuts the lineage
+and survives lost executors. (``DataFrame.checkpoint`` would cut the lineage
+too, but it forgets the partitioning, so every later round would re-shuffle.)
 """
 
 from __future__ import annotations
@@ -31,13 +35,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilgraph.graph import Graph
-from veilgraph.session import checkpoint_dir
+from veilgraph.session import checkpoint_dir, work_dir
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucketed_table(df: DataFrame, columns: Sequence[str], buckets: int, sort: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``columns`` in the shared checkpoint
+    folder and read it back; the result is hash-partitioned by those columns.
+
+    The table lives in the session catalog under a fresh name, with its files
+    in a fresh folder of its own.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "table")
+    name = "vg_" + path.rsplit("-", 1)[-1]
+    writer = df.write.bucketBy(buckets, *columns)
+    if sort:
+        writer = writer.sortBy(*sort)
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 class RoundKeeper:
     """Materialises loop state: persisted after every job, checkpointed periodically.
 
@@ -47,17 +68,17 @@ class RoundKeeper:
     state and counts the rows still active in the same job.
     """
 
-    def __init__(self, spark, checkpoint_every: int = 3, rounds_per_job: int = 4):
+    def __init__(self, spark, checkpoint_every: int = 5, rounds_per_job: int = 4):
         checkpoint_dir(spark)
         self.checkpoint_every = max(1, checkpoint_every)
         self.rounds_per_job = max(1, rounds_per_job)
         self._held: list[DataFrame] = []
         self._jobs = 0
 
-    def keep(self, df: DataFrame, active: Column) -> tuple[DataFrame, int]:
+    def keep(self, df: DataFrame, active: Column, key: str = "id", buckets: int | None = None) -> tuple[DataFrame, int]:
         self._jobs += 1
         if self._jobs % self.checkpoint_every == 0:
-            kept = df.checkpoint(eager=True)
+            kept = bucketed_table(df, [key], buckets or shuffle_partitions(df)).persist(StorageLevel.MEMORY_AND_DISK)
         else:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         remaining = kept.where(active).count()
@@ -98,23 +119,28 @@ class EdgeIndex:
             F.col(source).alias("__from"), F.col(target).alias("__to"), *[F.col(c) for c in columns]
         )
         degree = narrow.groupBy("__from").agg(F.count(F.lit(1)).alias("__degree"))
-        degree = degree.repartition(n, "__from").checkpoint(eager=True)
+        degree = bucketed_table(degree, ["__from"], n)
         total = degree.agg(F.sum("__degree")).first()[0] or 0
         per_bucket = bucket_edges or max(1, math.ceil(total / n))
-        self.fanout = degree.select(
-            "__from",
-            "__degree",
-            F.greatest(F.lit(1), F.ceil(F.col("__degree") / F.lit(per_bucket))).cast("int").alias("__k"),
-        ).checkpoint(eager=True)
+        self.fanout = bucketed_table(
+            degree.select(
+                "__from",
+                "__degree",
+                F.greatest(F.lit(1), F.ceil(F.col("__degree") / F.lit(per_bucket))).cast("int").alias("__k"),
+            ),
+            ["__from"],
+            n,
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         bucket = F.pmod(F.xxhash64(*narrow.columns), F.col("__k")).cast("int")
         laid = (
             narrow.join(self.fanout.select("__from", "__k"), "__from")
             .withColumn("__bucket", bucket)
             .drop("__k")
             .repartition(n, "__from", "__bucket")
-            .sortWithinPartitions("__from", "__bucket")
         )
-        self.edges = laid.checkpoint(eager=True)
+        self.edges = bucketed_table(laid, ["__from", "__bucket"], n, ["__from", "__bucket"]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         self.columns = list(columns)
 
     def degrees(self) -> DataFrame:
@@ -135,7 +161,9 @@ class EdgeIndex:
             "__from",
             F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias("__bucket"),
         )
-        joined = expanded.join(self.edges, ["__from", "__bucket"])
+        # The edges are read in place: a merge join on the bucket columns
+        # shuffles only the expanded frontier to the edge buckets.
+        joined = expanded.join(self.edges.hint("merge"), ["__from", "__bucket"])
         return joined.select(F.col("__to").alias("id"), *message(joined))
 
 
@@ -148,7 +176,7 @@ def pregel(
     merge: Callable[[Column], Column],
     max_iter: int,
     edge_columns: Sequence[str] = (),
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
     rounds_per_job: int = 2,
 ) -> DataFrame:
     """Pregel-style message passing along edge direction.
