@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine relies on. AQE re-plans joins at run time: it turns a join
 # into a broadcast only when the measured side is below the threshold, splits
@@ -75,3 +75,14 @@ def work_dir(spark: SparkSession, name: str = "work") -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared checkpoint folder and read it back.
+
+    The plan behind it is cut, the rows no longer change between uses, and they
+    survive the loss of an executor.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
