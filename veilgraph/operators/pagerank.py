@@ -14,9 +14,8 @@ def pagerank(
     tol: float = 1e-4,
     reset: float = 0.15,
     max_iter: int | None = None,
-    checkpoint_every: int = 5,
     bucket_edges: int | None = None,
-    rounds_per_job: int = 2,
+    rounds_per_job: int = 3,
 ) -> DataFrame:
     """PageRank of every vertex, scaled so the ranks sum to the vertex count.
 
@@ -29,7 +28,7 @@ def pagerank(
     """
     spark = g.vertices.sparkSession
     n = shuffle_partitions(g.vertices)
-    keeper = RoundKeeper(spark, checkpoint_every, rounds_per_job)
+    keeper = RoundKeeper(spark, rounds_per_job)
     index = EdgeIndex(g.edges, partitions=n, bucket_edges=bucket_edges)
     out_degree = index.degrees()
     state = (

@@ -21,9 +21,8 @@ def shortest_routes(
     weight: str = "weight",
     with_paths: bool = True,
     max_iter: int | None = None,
-    checkpoint_every: int = 5,
     bucket_edges: int | None = None,
-    rounds_per_job: int = 2,
+    rounds_per_job: int = 1,
 ) -> DataFrame:
     """Cheapest weighted route from ``source`` to every vertex, along edge direction.
 
@@ -42,7 +41,7 @@ def shortest_routes(
     """
     spark = g.vertices.sparkSession
     n = shuffle_partitions(g.vertices)
-    keeper = RoundKeeper(spark, checkpoint_every, rounds_per_job)
+    keeper = RoundKeeper(spark, rounds_per_job)
     weighted = g.edges.where(F.col(weight).isNotNull()).select(
         "src", "dst", F.col(weight).cast("double").alias("__w")
     )
@@ -101,9 +100,8 @@ def shortest_routes(
 def landmark_distances(
     g: Graph,
     landmarks: Iterable[int],
-    checkpoint_every: int = 5,
     bucket_edges: int | None = None,
-    rounds_per_job: int = 2,
+    rounds_per_job: int = 1,
 ) -> DataFrame:
     """Fewest edges from every vertex to each landmark, following edge direction.
 
@@ -117,7 +115,7 @@ def landmark_distances(
     """
     spark = g.vertices.sparkSession
     n = shuffle_partitions(g.vertices)
-    keeper = RoundKeeper(spark, checkpoint_every, rounds_per_job)
+    keeper = RoundKeeper(spark, rounds_per_job)
     marks = sorted({int(x) for x in landmarks})
     index = EdgeIndex(g.edges, source="dst", target="src", partitions=n, bucket_edges=bucket_edges)
     empty = F.create_map().cast("map<bigint,int>")

@@ -18,11 +18,11 @@ cost, so :class:`EdgeIndex` lays the edges out once:
 Messages are combined per target with an ordinary aggregate, which Spark
 combines map-side before the shuffle. The vertex state is kept hash-partitioned
 by id with the same partition count, so joining combined messages into the
-state needs no further shuffle. The state is persisted after every job (which
-keeps its partitioning) and, every ``checkpoint_every`` jobs, written as a
-table bucketed by id in the shared checkpoint folder, which cuts the lineage
-and survives lost executors. (``DataFrame.checkpoint`` would cut the lineage
-too, but it forgets the partitioning, so every later round would re-shuffle.)
+state needs no further shuffle. After every job the state is written as a table
+bucketed by id in the shared checkpoint folder, and the table before it is
+dropped. So the plan of every round has the same size, and the state survives
+lost executors. (``DataFrame.checkpoint`` would cut the plan too, but it forgets
+the partitioning, so every later round would re-shuffle.)
 """
 
 from __future__ import annotations
@@ -30,12 +30,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilgraph.graph import Graph
-from veilgraph.session import checkpoint_dir, work_dir
+from veilgraph.session import checkpoint_dir, stored, work_dir
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -56,41 +55,45 @@ def bucketed_table(df: DataFrame, columns: Sequence[str], buckets: int, sort: Se
     if sort:
         writer = writer.sortBy(*sort)
     writer.option("path", path).saveAsTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    _written[id(table)] = (table, name, path)
+    return table
+
+
+_written: dict[int, tuple[DataFrame, str, str]] = {}
+
+
+def drop_table(table: DataFrame) -> None:
+    """Drop a table that :func:`bucketed_table` made in this run, with its files."""
+    _, name, path = _written.pop(id(table))
+    spark = table.sparkSession
+    spark.sql(f"DROP TABLE {name}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class RoundKeeper:
-    """Materialises loop state: persisted after every job, checkpointed periodically.
+    """Writes the state of a loop after every job, so that its plan never grows.
 
-    A loop runs a few rounds lazily per job (``rounds_per_job``); rounds after
-    convergence change nothing, so unrolling never alters a result. Each
-    :meth:`keep` persists (or, every ``checkpoint_every`` jobs, checkpoints) the
-    state and counts the rows still active in the same job.
+    A loop runs ``rounds_per_job`` rounds lazily per job; rounds after convergence
+    change nothing, so unrolling never alters a result. Each :meth:`keep` writes the
+    state as a table bucketed by its key, drops the table before it, and counts the
+    rows still active.
     """
 
-    def __init__(self, spark, checkpoint_every: int = 5, rounds_per_job: int = 4):
+    def __init__(self, spark, rounds_per_job: int = 1):
         checkpoint_dir(spark)
-        self.checkpoint_every = max(1, checkpoint_every)
         self.rounds_per_job = max(1, rounds_per_job)
-        self._held: list[DataFrame] = []
-        self._jobs = 0
+        self._last: DataFrame | None = None
 
     def keep(self, df: DataFrame, active: Column, key: str = "id", buckets: int | None = None) -> tuple[DataFrame, int]:
-        self._jobs += 1
-        if self._jobs % self.checkpoint_every == 0:
-            kept = bucketed_table(df, [key], buckets or shuffle_partitions(df)).persist(StorageLevel.MEMORY_AND_DISK)
-        else:
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = bucketed_table(df, [key], buckets or shuffle_partitions(df))
         remaining = kept.where(active).count()
-        self._held.append(kept)
-        while len(self._held) > 1:
-            self._held.pop(0).unpersist()
+        if self._last is not None:
+            drop_table(self._last)
+        self._last = kept
         return kept, remaining
 
-    def release(self) -> None:
-        while self._held:
-            self._held.pop(0).unpersist()
-
 
 class EdgeIndex:
     """Edges laid out for repeated frontier joins (see the module docstring).
@@ -115,8 +118,8 @@ class EdgeIndex:
         spark = edges.sparkSession
         checkpoint_dir(spark)
         self.partitions = n = partitions or shuffle_partitions(edges)
-        narrow = edges.select(
-            F.col(source).alias("__from"), F.col(target).alias("__to"), *[F.col(c) for c in columns]
+        narrow = stored(
+            edges.select(F.col(source).alias("__from"), F.col(target).alias("__to"), *[F.col(c) for c in columns]), "edges"
         )
         degree = narrow.groupBy("__from").agg(F.count(F.lit(1)).alias("__degree"))
         degree = bucketed_table(degree, ["__from"], n)
@@ -130,7 +133,8 @@ class EdgeIndex:
             ),
             ["__from"],
             n,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        drop_table(degree)
         bucket = F.pmod(F.xxhash64(*narrow.columns), F.col("__k")).cast("int")
         laid = (
             narrow.join(self.fanout.select("__from", "__k"), "__from")
@@ -138,9 +142,7 @@ class EdgeIndex:
             .drop("__k")
             .repartition(n, "__from", "__bucket")
         )
-        self.edges = bucketed_table(laid, ["__from", "__bucket"], n, ["__from", "__bucket"]).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        self.edges = bucketed_table(laid, ["__from", "__bucket"], n, ["__from", "__bucket"])
         self.columns = list(columns)
 
     def degrees(self) -> DataFrame:
@@ -176,8 +178,7 @@ def pregel(
     merge: Callable[[Column], Column],
     max_iter: int,
     edge_columns: Sequence[str] = (),
-    checkpoint_every: int = 5,
-    rounds_per_job: int = 2,
+    rounds_per_job: int = 1,
 ) -> DataFrame:
     """Pregel-style message passing along edge direction.
 
@@ -193,7 +194,7 @@ def pregel(
     """
     spark = g.vertices.sparkSession
     n = shuffle_partitions(g.vertices)
-    keeper = RoundKeeper(spark, checkpoint_every, rounds_per_job)
+    keeper = RoundKeeper(spark, rounds_per_job)
     index = EdgeIndex(g.edges, columns=edge_columns, partitions=n)
     state = g.vertices.select(
         "id", update(initial_state, initial_message).alias("state"), F.lit(True).alias("active")
