@@ -7,16 +7,18 @@ values need a posting: ordered from rare to frequent, two signatures with that
 many values in common share one among the first COORDINATES - MATCHES + 1. Most
 sets have that many values of their own and drop out at once.
 
-Groups are joined without listing their pairs. Under each value, one leader is
-compared with the others; sets found linked become one component, and the next
-leader meets only sets of other components. When that no longer merges much, the
-remaining sets under a value are compared with each other, and only pairs that
-agree in MATCHES values leave that join. Every link is confirmed on full sets.
+Groups are joined without listing their pairs. In each round, every value has a
+random leader, and every set is compared with one leader of another component.
+Linked sets become one component, and values whose sets are all in one component
+are done. When a round no longer settles much, the components left under a value
+are compared with each other, and only pairs that agree in MATCHES values leave
+that join, once each. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ from veilgraph.session import stored
 
 COORDINATES = 64
 MATCHES = 38
+SETTLED = 0.8  # a round that leaves more than this share of the postings open is the last
 BROADCAST_ROWS = 1_000_000  # rows of one or two longs
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -145,33 +148,32 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links between sets to give every component; ids are those of the sets."""
-    members = stored(_postings(sets).select("value", "id", F.col("id").alias("component"), F.lit(False).alias("led")), "postings")
+    members = stored(_postings(sets).select("value", "id", F.col("id").alias("component")), "postings")
     posted = _bounded(stored(members.select("id").distinct(), "posted"))
     signatures = stored(sets.join(posted, "id", "left_semi").select("id", "n", "signature"), "signatures")
     own = stored(texts.join(posted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "texts")
-    links = None
-    left = members.count()
-    while True:
-        leaders = members.groupBy("value").agg(F.min(F.when(~F.col("led"), F.struct("id", "component"))).alias("lead"))
-        met = members.join(leaders, "value")
-        pairs = met.filter("NOT led AND component <> lead.component").select(F.col("lead.id").alias("a"), F.col("id").alias("b"))
-        found = stored(_confirmed(_agreeing(pairs.distinct(), signatures, percent), own, words, percent), "links")
-        links = found if links is None else links.union(found)
-        led = met.select("value", "id", (F.col("led") | (F.col("id") == F.col("lead.id"))).alias("led"))
-        members = stored(_still_open(led, connected_components(links)), "postings")
-        before, left = left, members.count()
+    links = stored(texts.sparkSession.createDataFrame([], "a bigint, b bigint"), "links")
+    before = members.count()
+    for turn in count():
+        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component")).alias("leader")
+        met = members.join(members.groupBy("value").agg(leader), "value").filter("component <> leader.component")
+        pairs = met.groupBy("id").agg(F.min("leader").alias("leader")).select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+        found = _confirmed(_agreeing(pairs, signatures, percent), own, words, percent)
+        links = stored(links.union(found), "links")
+        members = stored(_still_open(members.select("value", "id"), connected_components(links)), "postings")
+        left = members.count()
         if not left:
             return links
-        if left > before // 2:
+        if left > SETTLED * before:
             return links.union(_confirmed(_remaining(members, signatures, percent), own, words, percent))
+        before = left
 
 
 def _still_open(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Postings with their sets' components, under values that still hold sets to compare."""
+    """Postings with their sets' components, under values that several components share."""
     labels = labels.withColumnRenamed("id", "_id")
-    members = postings.join(labels, F.col("id") == F.col("_id"), "left").select("value", "id", F.coalesce("component", "id").alias("component"), "led")
-    waiting = F.when(~F.col("led"), F.col("component"))  # a set that has led was compared with all others
-    several = members.groupBy("value").agg(F.min(waiting).alias("x"), F.max(waiting).alias("y"))
+    members = postings.join(labels, F.col("id") == F.col("_id"), "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+    several = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     return members.join(several.filter("x < y").select("value"), "value", "left_semi")
 
 
@@ -197,18 +199,19 @@ def _remaining(members: DataFrame, signatures: DataFrame, percent: int) -> DataF
 
     One side leaves out the largest component, which holds most of a large group.
     """
-    members = members.filter("NOT led")
     sizes = members.groupBy("value", "component").count()
     largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("top")).select("value", F.col("top.component").alias("largest"))
-    sides = members.join(largest, "value").join(signatures, "id")
-    first = sides.filter("component <> largest").select("value", F.col("id").alias("a"), "component", "n", "signature")
+    values = members.groupBy("id").agg(F.collect_set("value").alias("values"))  # COORDINATES at most
+    sides = members.join(largest, "value").join(signatures.join(values, "id"), "id")
+    first = sides.filter("component <> largest").select("value", F.col("id").alias("a"), "component", "n", "signature", "values")
     second = sides.select(
         F.col("value").alias("value2"), F.col("id").alias("b"), F.col("component").alias("component2"), "largest",
-        F.col("n").alias("n2"), F.col("signature").alias("signature2"),
+        F.col("n").alias("n2"), F.col("signature").alias("signature2"), F.col("values").alias("values2"),
     )
-    once = (F.col("component2") == F.col("largest")) | (F.col("a") < F.col("b"))
-    match = (F.col("value") == F.col("value2")) & (F.col("component") != F.col("component2")) & once & _agree(percent)
-    return first.join(second, match).select("a", "b").distinct()
+    match = (F.col("value") == F.col("value2")) & (F.col("component") != F.col("component2")) & _agree(percent)
+    one_way = (F.col("component2") == F.col("largest")) | (F.col("a") < F.col("b"))
+    first_value = F.col("value") == F.array_min(F.array_intersect("values", "values2"))
+    return first.join(second, match & one_way & first_value).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
