@@ -11,8 +11,8 @@ Groups are joined without listing their pairs. In each round, every value has a
 random leader, and every set is compared with one leader of another component.
 Linked sets become one component, and values whose sets are all in one component
 are done. When a round no longer settles much, the components left under a value
-are compared with each other, and only pairs that agree in MATCHES values leave
-that join, once each. Every link is confirmed on full sets.
+are compared with each other. Only pairs that agree in MATCHES values and in a longer
+sketch of single bits leave that join, once each. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ from veilgraph.session import stored
 
 COORDINATES = 64
 MATCHES = 38
-SETTLED = 0.8  # a round that leaves more than this share of the postings open is the last
+SKETCH_BITS = 2048
+DIFFERENT_BITS = 266  # of those; at a similarity of 0.8, one pair in 100,000 differs in more
+LEAST_LINKED = 0.02  # a round that links fewer of its sets is the last
 BROADCAST_ROWS = 1_000_000  # rows of one or two longs
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SKETCH_FACTORS = np.random.default_rng(8).integers(1, 1 << 63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,15 +57,27 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """The least value of each coordinate's permutation of the hashes."""
-    least = np.full(COORDINATES, np.iinfo(np.uint64).max)
-    for i in range(0, len(hashes), 4096):  # a long text never needs a large table
-        part = hashes[i : i + 4096, None] * FACTORS
-        least = np.minimum(least, part.min(axis=0))
+def signature(hashes: np.ndarray, factors: np.ndarray = FACTORS) -> np.ndarray:
+    """The least value of the hashes under the permutation that each factor makes."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
+    rows = (1 << 18) // len(factors)
+    for i in range(0, len(hashes), rows):  # a long text never needs a large table
+        least = np.minimum(least, (hashes[i : i + rows, None] * factors).min(axis=0))
     return least
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit of each of many least values: similar sets differ in few bits."""
+    least = signature(hashes, SKETCH_FACTORS)
+    return np.packbits((((least ^ (least >> np.uint64(17))) * STEP) >> np.uint64(63)).astype(bool)).view(np.int64)
+
+
+def _sketched(text: Column, words: int) -> Column:
+    return F.arrow_udf(
+        lambda texts: pa.array([sketch(shingle_hashes(t.as_py(), words)) for t in texts], pa.list_(pa.int64())), "array<bigint>"
+    )(text)
+
+
 def _signed(text: Column, words: int) -> Column:
     """Number of shingles, a digest of their set (null without any) and its signature."""
 
@@ -150,23 +165,22 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     """Enough links between sets to give every component; ids are those of the sets."""
     members = stored(_postings(sets).select("value", "id", F.col("id").alias("component")), "postings")
     posted = _bounded(stored(members.select("id").distinct(), "posted"))
-    signatures = stored(sets.join(posted, "id", "left_semi").select("id", "n", "signature"), "signatures")
     own = stored(texts.join(posted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "texts")
+    sketches = own.select(F.col("doc_id").alias("id"), _sketched(F.col("text"), words).alias("sketch"))
+    signatures = stored(sets.join(posted, "id", "left_semi").select("id", "n", "signature").join(sketches, "id"), "signatures")
     links = stored(texts.sparkSession.createDataFrame([], "a bigint, b bigint"), "links")
-    before = members.count()
     for turn in count():
         leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component")).alias("leader")
         met = members.join(members.groupBy("value").agg(leader), "value").filter("component <> leader.component")
         pairs = met.groupBy("id").agg(F.min("leader").alias("leader")).select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
-        found = _confirmed(_agreeing(pairs, signatures, percent), own, words, percent)
+        found = stored(_confirmed(_agreeing(pairs, signatures, percent), own, words, percent), "links")
         links = stored(links.union(found), "links")
+        compared = members.agg(F.count_distinct("id")).first()[0]
         members = stored(_still_open(members.select("value", "id"), connected_components(links)), "postings")
-        left = members.count()
-        if not left:
+        if members.isEmpty():
             return links
-        if left > SETTLED * before:
+        if found.count() < LEAST_LINKED * compared:
             return links.union(_confirmed(_remaining(members, signatures, percent), own, words, percent))
-        before = left
 
 
 def _still_open(postings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -178,15 +192,19 @@ def _still_open(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _agree(percent: int) -> Column:
-    """Whether the sets of columns n, signature and n2, signature2 can be similar enough."""
+    """Whether two sets can be similar enough, by their sizes (n, n2), signatures and sketches."""
     same = F.aggregate(
         F.zip_with("signature", "signature2", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda total, x: total + x
     )
-    return (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")) & (same >= MATCHES)
+    bits = F.aggregate(
+        F.zip_with("sketch", "sketch2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
+    alike = 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
+    return alike & (same >= MATCHES) & (bits <= DIFFERENT_BITS)
 
 
 def _second(signatures: DataFrame) -> DataFrame:
-    return signatures.select(F.col("id").alias("b"), F.col("n").alias("n2"), F.col("signature").alias("signature2"))
+    return signatures.select(F.col("id").alias("b"), F.col("n").alias("n2"), F.col("signature").alias("signature2"), F.col("sketch").alias("sketch2"))
 
 
 def _agreeing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
@@ -203,10 +221,10 @@ def _remaining(members: DataFrame, signatures: DataFrame, percent: int) -> DataF
     largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("top")).select("value", F.col("top.component").alias("largest"))
     values = members.groupBy("id").agg(F.collect_set("value").alias("values"))  # COORDINATES at most
     sides = members.join(largest, "value").join(signatures.join(values, "id"), "id")
-    first = sides.filter("component <> largest").select("value", F.col("id").alias("a"), "component", "n", "signature", "values")
+    first = sides.filter("component <> largest").select("value", F.col("id").alias("a"), "component", "n", "signature", "sketch", "values")
     second = sides.select(
         F.col("value").alias("value2"), F.col("id").alias("b"), F.col("component").alias("component2"), "largest",
-        F.col("n").alias("n2"), F.col("signature").alias("signature2"), F.col("values").alias("values2"),
+        F.col("n").alias("n2"), F.col("signature").alias("signature2"), F.col("sketch").alias("sketch2"), F.col("values").alias("values2"),
     )
     match = (F.col("value") == F.col("value2")) & (F.col("component") != F.col("component2")) & _agree(percent)
     one_way = (F.col("component2") == F.col("largest")) | (F.col("a") < F.col("b"))
