@@ -31,8 +31,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_CHARS = r"A-Za-z0-9_\-:./"
-_LEGAL_LABEL = rf"^[{TOKEN_CHARS}&|()]+$"
-_SINGLE_TOKEN = rf"^[{TOKEN_CHARS}]+$"
+_LEGAL_LABEL = rf"^[{TOKEN_CHARS}&|()]+\z"
+_SINGLE_TOKEN = rf"^[{TOKEN_CHARS}]+\z"
 _PIECES = rf"[{TOKEN_CHARS}]+|[&|()]"
 _TOKEN = rf"[{TOKEN_CHARS}]+"
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DECIMAL_KEY = r"^-?[0-9]+$"
+from veilgraph.session import stored
+
+DECIMAL_KEY = r"^-?[0-9]+\z"
 
 
 def parse_key(key: Column | str) -> Column:
@@ -33,7 +35,8 @@ def dense_ranks(keys: DataFrame, key: str = "row_key", partitions: int | None =
     partitioning or on file order.
     """
     n = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    # Stored, since offsets and positions must come from the same partitioning.
+    ordered = stored(
         keys.select(key)
         .distinct()
         .repartitionByRange(n, key)
@@ -43,7 +46,8 @@ def dense_ranks(keys: DataFrame, key: str = "row_key", partitions: int | None =
             key,
             F.shiftright(F.col("__mid"), 33).alias("__part"),
             F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("__pos"),
-        )
+        ),
+        "ranks",
     )
     counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

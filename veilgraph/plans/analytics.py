@@ -14,7 +14,7 @@ from veilgraph.functions.properties import as_double, as_long, as_number, as_str
 from veilgraph.functions.text import display_text
 from veilgraph.graph import Graph, load_graph
 from veilgraph.operators import pagerank as pr
-from veilgraph.operators import paths, structure, transform
+from veilgraph.operators import components, paths, structure, transform
 from veilgraph.operators.pregel import pregel as run_pregel
 from veilgraph.plans.reads import user_tokens
 from veilgraph.sources import store
@@ -39,6 +39,13 @@ def build_graph(spark: SparkSession, root: str, graph: str = "main", user: str =
     return reader_graph(spark, root, graph, user).vertices.select("id", "row_key", "added")
 
 
+def connected_components(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
+    """Every graph vertex with the smallest id that edges, followed both ways, lead to."""
+    g = reader_graph(spark, root, graph, user)
+    found = components.connected_components(g.edges.select("src", "dst"))
+    return g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
 def weighted_edges(g: Graph) -> DataFrame:
     """Edges with a numeric ``weight`` read from the folded ``weight`` property."""
     return transform.map_edges(g, weight=as_number(F.col("props")["weight"])).edges
@@ -167,6 +174,11 @@ def shortest_routes(spark: SparkSession, root: str, source: int = HUB) -> DataFr
     return routes.select("id", "dist", "path")
 
 
+def route_tree_depths(spark: SparkSession, root: str, source: int = HUB) -> DataFrame:
+    """How many edges the cheapest route from the hub to each vertex has, null if there is none."""
+    return paths.shortest_routes(route_graph(spark, root), source, with_paths=False).select("id", "hops")
+
+
 def route_between(spark: SparkSession, root: str, source: int = HUB, target: int = HUBS[3]) -> DataFrame:
     """Cheapest route between two vertices: one row, nulls when unreachable."""
     routes = paths.shortest_routes(route_graph(spark, root), source)
