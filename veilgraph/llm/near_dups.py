@@ -32,8 +32,8 @@ from veilgraph.session import stored
 
 COORDINATES = 64
 MATCHES = 38
-SKETCH_BITS = 2048
-DIFFERENT_BITS = 266  # of those; at a similarity of 0.8, one pair in 100,000 differs in more
+SKETCH_BITS = 4096
+DIFFERENT_BITS = 492  # of those; at a similarity of 0.8, one pair in 100,000 differs in more
 LEAST_LINKED = 0.02  # a round that links fewer of its sets is the last
 BROADCAST_ROWS = 1_000_000  # rows of one or two longs
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -226,10 +226,10 @@ def _remaining(members: DataFrame, signatures: DataFrame, percent: int) -> DataF
         F.col("value").alias("value2"), F.col("id").alias("b"), F.col("component").alias("component2"), "largest",
         F.col("n").alias("n2"), F.col("signature").alias("signature2"), F.col("sketch").alias("sketch2"), F.col("values").alias("values2"),
     )
-    match = (F.col("value") == F.col("value2")) & (F.col("component") != F.col("component2")) & _agree(percent)
+    match = (F.col("value") == F.col("value2")) & (F.col("component") != F.col("component2"))
     one_way = (F.col("component2") == F.col("largest")) | (F.col("a") < F.col("b"))
     first_value = F.col("value") == F.array_min(F.array_intersect("values", "values2"))
-    return first.join(second, match & one_way & first_value).select("a", "b")
+    return first.join(second, match & one_way & _agree(percent) & first_value).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
