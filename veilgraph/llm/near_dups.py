@@ -8,7 +8,8 @@ many values in common share one among the first COORDINATES - MATCHES + 1. Most
 sets have that many values of their own and drop out at once.
 
 Groups are joined without listing their pairs. In each round, every value has a
-random leader, and every set is compared with one leader of another component.
+random leader, and every set is compared with up to LEADERS of its values' leaders,
+those of its own component left out.
 Linked sets become one component, and values whose sets are all in one component
 are done. When a round no longer settles much, the components left under a value
 are compared with each other. Only pairs that agree in MATCHES values and in a longer
@@ -34,7 +35,8 @@ COORDINATES = 64
 MATCHES = 38
 SKETCH_BITS = 4096
 DIFFERENT_BITS = 492  # of those; at a similarity of 0.8, one pair in 100,000 differs in more
-LEAST_LINKED = 0.02  # a round that links fewer of its sets is the last
+LEADERS = 8
+LEAST_LINKED = 0.04  # a round that links fewer of its sets is the last
 BROADCAST_ROWS = 1_000_000  # rows of one or two longs
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH_FACTORS = np.random.default_rng(8).integers(1, 1 << 63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -170,9 +172,10 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     signatures = stored(sets.join(posted, "id", "left_semi").select("id", "n", "signature").join(sketches, "id"), "signatures")
     links = stored(texts.sparkSession.createDataFrame([], "a bigint, b bigint"), "links")
     for turn in count():
-        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component")).alias("leader")
+        leader = F.min(F.struct(F.xxhash64("id", "value", F.lit(turn)).alias("order"), "id", "component")).alias("leader")
         met = members.join(members.groupBy("value").agg(leader), "value").filter("component <> leader.component")
-        pairs = met.groupBy("id").agg(F.min("leader").alias("leader")).select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+        leaders = F.slice(F.collect_set("leader.id"), 1, LEADERS)  # a set has few values
+        pairs = met.groupBy("id").agg(leaders.alias("leaders")).select(F.explode("leaders").alias("a"), F.col("id").alias("b"))
         found = stored(_confirmed(_agreeing(pairs, signatures, percent), own, words, percent), "links")
         links = stored(links.union(found), "links")
         compared = members.agg(F.count_distinct("id")).first()[0]
