@@ -1,10 +1,12 @@
 """Dense ids do not depend on partitioning; key parsing fails loudly; save then load is the identity."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from veilgraph.graph import Graph
 from veilgraph.operators.ids import dense_ranks, parse_key
-from veilgraph.plans import analytics, store_jobs
+from veilgraph.plans import reports, store_jobs
+from veilgraph.schema import PROPERTY
+from veilgraph.sinks.store import stored_vertices_of
 
 import helpers
 
@@ -46,3 +48,20 @@ def test_save_then_load_is_identity(spark, tmp_path):
     assert ea == eb
     with pytest.raises(Exception):
         store_jobs.save_graph(spark, root, target, "main_copy")
+
+
+def test_saved_ids_keep_their_label(spark):
+    def long_id(label, value):
+        return ("__LongId", "", label, "long", value, None, None, None)
+
+    rows = [("a", 1, False, "", [long_id("secret", 1)]), ("b", 2, False, None, []), ("c", 3, True, None, [])]
+    schema = f"row_key string, id bigint, added boolean, visibility string, properties array<{PROPERTY.simpleString()}>"
+    saved = stored_vertices_of(Graph(spark.createDataFrame(rows, schema), None), "copy").collect()
+    assert {r.row_key: [(p["visibility"], p["long_value"]) for p in r.properties] for r in saved} == {"a": [("secret", 1)], "b": [("", 2)]}
+
+
+def test_every_reader_is_counted_in_an_empty_graph(spark):
+    root = helpers.data_dir("sf0.001")
+    counts = reports.user_visible_counts(spark, root, graph="no such graph").collect()
+    assert len(counts) == reports.readers(spark, root).count() > 0
+    assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in counts)

@@ -390,11 +390,9 @@ def user_visible_counts(spark: SparkSession, root: str, graph: str = "main") ->
     vertices_per_user = people.crossJoin(id_counts).groupBy("user_name").agg(
         F.sum(F.when(F.expr(holds), F.col("n")).otherwise(0)).alias("graph_vertices")
     )
-    out = own_per_user.join(edges_per_user, "user_name").join(vertices_per_user, "user_name")
-    return out.select(
-        "user_name",
-        F.col("vertices").cast("bigint"),
-        F.col("edges").cast("bigint"),
-        F.col("graph_vertices").cast("bigint"),
-        F.col("graph_edges").cast("bigint"),
-    )
+    # A graph without vertices or edges still gives every reader a row.
+    out = people.select("user_name")
+    for counts in (own_per_user, edges_per_user, vertices_per_user):
+        out = out.join(counts, "user_name", "left")
+    names = ("vertices", "edges", "graph_vertices", "graph_edges")
+    return out.select("user_name", *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names))

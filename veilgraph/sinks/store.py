@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilgraph.functions.properties import folded_value
 from veilgraph.graph import Graph
 from veilgraph.schema import IN_ID_PROPERTY, OUT_ID_PROPERTY, PROPERTY, VERTEX_ID_PROPERTY
 from veilgraph.sources.store import EDGE_TABLE, VERTEX_TABLE, table_path
@@ -19,11 +20,13 @@ class GraphExistsError(RuntimeError):
     """The target named graph already exists and overwriting was not asked for."""
 
 
-def _id_property(name: str, value) -> F.Column:
+def _id_property(properties: str, name: str, value) -> F.Column:
+    """The id as a property, under the label of the value it was read from (public if new)."""
+    label = folded_value(properties, name)["visibility"]
     return F.struct(
         F.lit(name).alias("name"),
         F.lit("").alias("key"),
-        F.lit("").alias("visibility"),
+        F.coalesce(label, F.lit("")).alias("visibility"),
         F.lit("long").alias("value_type"),
         value.cast("bigint").alias("long_value"),
         F.lit(None).cast("double").alias("double_value"),
@@ -34,7 +37,7 @@ def _id_property(name: str, value) -> F.Column:
 
 def _with_ids(properties: str, ids: dict[str, F.Column]) -> F.Column:
     kept = F.filter(F.coalesce(F.col(properties), F.array()), lambda p: ~p["name"].isin(*ids))
-    return F.concat(kept, F.array(*[_id_property(n, v) for n, v in ids.items()]))
+    return F.concat(kept, F.array(*[_id_property(properties, n, v) for n, v in ids.items()]))
 
 
 def stored_vertices_of(g: Graph, name: str) -> DataFrame:
