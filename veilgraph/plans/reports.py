@@ -104,7 +104,10 @@ def element_problems(spark: SparkSession, root: str) -> DataFrame:
     vertex_keys = elements.where(F.col("kind") == VERTEX).select("graph_name", "row_key")
     from_ok = vertex_keys.select("graph_name", F.col("row_key").alias("from_key"), F.lit(True).alias("__from_ok"))
     to_ok = vertex_keys.select("graph_name", F.col("row_key").alias("to_key"), F.lit(True).alias("__to_ok"))
-    checked = elements.join(from_ok, ["graph_name", "from_key"], "left").join(to_ok, ["graph_name", "to_key"], "left")
+    # Only edges are joined: vertices have no ends, and their nulls would share one partition.
+    edges = elements.where(F.col("kind") == EDGE)
+    edges = edges.join(from_ok, ["graph_name", "from_key"], "left").join(to_ok, ["graph_name", "to_key"], "left")
+    checked = edges.unionByName(elements.where(F.col("kind") == VERTEX), allowMissingColumns=True)
     is_edge = F.col("kind") == EDGE
     missing = F.when(is_edge, ~_has_each("properties", OUT_ID_PROPERTY, IN_ID_PROPERTY)).otherwise(
         ~_has("properties", VERTEX_ID_PROPERTY)
