@@ -50,7 +50,7 @@ def test_demo_pregel(demo):
     out = pregel(
         Graph(demo.vertices.select("id"), demo.edges.select("src", "dst")),
         F.lit(0).cast("bigint"), F.lit(100).cast("bigint"),
-        lambda s, m: s + m, lambda s, j: F.lit(1).cast("bigint"), F.sum, max_iter=1,
+        lambda s, m: s + m, F.sum, max_iter=1, to_dst=F.lit(1).cast("bigint"),
     )
     assert {r["id"]: r["state"] for r in out.collect()} == {2: 100, 3: 101, 5: 101, 7: 102}
 

@@ -103,7 +103,8 @@ class EdgeIndex:
     ``columns`` are carried to the message builder. ``bucket_edges`` is the
     largest number of one vertex's edges kept together; by default it is the
     average number of edges per partition, so a hub is spread over as many
-    buckets as it would fill partitions.
+    buckets as it would fill partitions. With ``both_ends``, edges can also be joined
+    to the state of their targets, spread over buckets in the same way.
     """
 
     def __init__(
@@ -114,36 +115,28 @@ class EdgeIndex:
         columns: Sequence[str] = (),
         partitions: int | None = None,
         bucket_edges: int | None = None,
+        both_ends: bool = False,
     ):
-        spark = edges.sparkSession
-        checkpoint_dir(spark)
+        checkpoint_dir(edges.sparkSession)
         self.partitions = n = partitions or shuffle_partitions(edges)
+        self.columns = list(columns)
         narrow = stored(
             edges.select(F.col(source).alias("__from"), F.col(target).alias("__to"), *[F.col(c) for c in columns]), "edges"
         )
-        degree = narrow.groupBy("__from").agg(F.count(F.lit(1)).alias("__degree"))
-        degree = bucketed_table(degree, ["__from"], n)
-        total = degree.agg(F.sum("__degree")).first()[0] or 0
-        per_bucket = bucket_edges or max(1, math.ceil(total / n))
-        self.fanout = bucketed_table(
-            degree.select(
-                "__from",
-                "__degree",
-                F.greatest(F.lit(1), F.ceil(F.col("__degree") / F.lit(per_bucket))).cast("int").alias("__k"),
-            ),
-            ["__from"],
-            n,
-        )
-        drop_table(degree)
-        bucket = F.pmod(F.xxhash64(*narrow.columns), F.col("__k")).cast("int")
-        laid = (
-            narrow.join(self.fanout.select("__from", "__k"), "__from")
-            .withColumn("__bucket", bucket)
-            .drop("__k")
-            .repartition(n, "__from", "__bucket")
-        )
-        self.edges = bucketed_table(laid, ["__from", "__bucket"], n, ["__from", "__bucket"])
-        self.columns = list(columns)
+        per_bucket = bucket_edges or max(1, math.ceil(narrow.count() / n))
+        edge_hash = F.xxhash64(*narrow.columns)
+        self.fanout = self._fanout(narrow, "__from", per_bucket)
+        laid = narrow.join(self.fanout.select("__from", "__k"), "__from").withColumn("__bucket", F.pmod(edge_hash, "__k").cast("int")).drop("__k")
+        if both_ends:
+            self.fanin = self._fanout(narrow, "__to", per_bucket)
+            laid = laid.join(self.fanin.select("__to", "__k"), "__to").withColumn("__to_bucket", F.pmod(edge_hash, "__k").cast("int")).drop("__k")
+        self.edges = bucketed_table(laid.repartition(n, "__from", "__bucket"), ["__from", "__bucket"], n, ["__from", "__bucket"])
+
+    def _fanout(self, edges: DataFrame, end: str, per_bucket: int) -> DataFrame:
+        """For each vertex at this end of an edge, its number of edges and of buckets."""
+        degree = edges.groupBy(end).agg(F.count(F.lit(1)).alias("__degree"))
+        buckets = F.greatest(F.lit(1), F.ceil(F.col("__degree") / F.lit(per_bucket))).cast("int")
+        return bucketed_table(degree.select(end, "__degree", buckets.alias("__k")), [end], self.partitions)
 
     def degrees(self) -> DataFrame:
         """``id, degree``: edges leaving each vertex along the index direction."""
@@ -156,46 +149,76 @@ class EdgeIndex:
         carried edge columns) and returns the message columns. The result has
         ``id`` (the target) plus those columns, ready to be combined.
         """
-        expanded = senders.join(
-            self.fanout.select("__from", "__k"), senders["id"] == F.col("__from")
-        ).select(
-            *[F.col(c) for c in senders.columns if c != "id"],
-            "__from",
-            F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias("__bucket"),
-        )
-        # The edges are read in place: a merge join on the bucket columns
-        # shuffles only the expanded frontier to the edge buckets.
-        joined = expanded.join(self.edges.hint("merge"), ["__from", "__bucket"])
+        joined = self.leaving(senders)
         return joined.select(F.col("__to").alias("id"), *message(joined))
 
+    def leaving(self, senders: DataFrame) -> DataFrame:
+        """The edges that leave ``senders``, with the senders' payload.
+
+        The edges are read in place: a merge join on the bucket columns shuffles
+        only the senders, repeated once for each of their buckets.
+        """
+        expanded = _spread(senders, self.fanout, "__from", "__bucket")
+        return expanded.join(self.edges.hint("merge"), ["__from", "__bucket"])
+
+    def triplets(self, state: DataFrame, active: str) -> DataFrame:
+        """Edges with the ``state`` of both ends, where the ends that ``active`` asks
+        for (see :func:`pregel`) are active. Needs an index made with ``both_ends``."""
+        sources = state.where("active") if active in ("out", "both") else state
+        targets = state.where("active") if active in ("in", "both") else state
+        sources = sources.select("id", F.col("state").alias("src_state"), F.col("active").alias("__src_active"))
+        targets = targets.select("id", F.col("state").alias("dst_state"), F.col("active").alias("__dst_active"))
+        joined = self.leaving(sources).join(_spread(targets, self.fanin, "__to", "__to_bucket"), ["__to", "__to_bucket"])
+        return joined.where("__src_active OR __dst_active")
+
+
+def _spread(rows: DataFrame, fanout: DataFrame, end: str, bucket: str) -> DataFrame:
+    """Repeat each vertex (``id`` + payload) once for every bucket that holds edges of it."""
+    return rows.join(fanout.select(end, "__k"), F.col("id") == F.col(end)).select(
+        *[F.col(c) for c in rows.columns if c != "id"], end, F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias(bucket)
+    )
+
 
 def pregel(
     g: Graph,
     initial_state: Column,
     initial_message: Column,
     update: Callable[[Column, Column], Column],
-    send: Callable[[Column, DataFrame], Column],
     merge: Callable[[Column], Column],
     max_iter: int,
+    to_dst: Column | None = None,
+    to_src: Column | None = None,
+    active: str = "out",
+    both_ends: bool = False,
     edge_columns: Sequence[str] = (),
     rounds_per_job: int = 1,
 ) -> DataFrame:
-    """Pregel-style message passing along edge direction.
+    """Pregel-style message passing. Returns ``id, state``.
 
     Round 0 applies ``update(state, initial_message)`` to every vertex, with
-    ``initial_state`` as the starting state. In each later round, every edge
-    whose source received a message in the previous round (all vertices after
-    round 0) sends ``send(source_state, joined)`` to its target; null messages
-    are not sent. Messages to one vertex are combined with the aggregate
-    ``merge`` (it must be associative and commutative, like a GraphX merge), and
-    a vertex that received one runs ``update(state, combined)``; others keep
-    their state. Stops when no message is sent or after ``max_iter`` rounds.
-    Returns ``id, state``.
+    ``initial_state`` as the starting state, and makes all vertices active. In each
+    later round, edges send ``to_dst`` to their target and ``to_src`` to their
+    source, where given and not null. Both are expressions over ``src``, ``dst``,
+    ``src_state``, the ``edge_columns`` and, with ``both_ends``, ``dst_state``.
+
+    ``active`` says which edges take part: those whose source (``out``), target
+    (``in``), ``either`` or ``both`` are active. All but ``out`` make ``dst_state``
+    available too; that costs one more shuffle of these edges in each round.
+
+    Messages to one vertex are combined with the aggregate ``merge`` (associative
+    and commutative). A vertex that received one runs ``update(state, combined)``
+    and is active in the next round; others keep their state. Stops when no message
+    is sent or after ``max_iter`` rounds. The ends of all edges must be vertices.
     """
-    spark = g.vertices.sparkSession
+    if active not in ("out", "in", "either", "both"):
+        raise ValueError(f"active must be out, in, either or both, got {active!r}")
+    messages = [(end, m) for end, m in (("dst", to_dst), ("src", to_src)) if m is not None]
+    if not messages:
+        raise ValueError("give to_dst, to_src or both")
+    both_ends = both_ends or active != "out"
     n = shuffle_partitions(g.vertices)
-    keeper = RoundKeeper(spark, rounds_per_job)
-    index = EdgeIndex(g.edges, columns=edge_columns, partitions=n)
+    keeper = RoundKeeper(g.vertices.sparkSession, rounds_per_job)
+    index = EdgeIndex(g.edges, columns=edge_columns, partitions=n, both_ends=both_ends)
     state = g.vertices.select(
         "id", update(initial_state, initial_message).alias("state"), F.lit(True).alias("active")
     ).repartition(n, "id")
@@ -203,13 +226,13 @@ def pregel(
     done = 0
     while remaining and done < max_iter:
         for _ in range(min(keeper.rounds_per_job, max_iter - done)):
-            senders = state.where("active").select("id", F.col("state").alias("__sender_state"))
-            msgs = index.send(senders, lambda j: [send(F.col("__sender_state"), j).alias("msg")])
-            combined = (
-                msgs.where(F.col("msg").isNotNull())
-                .groupBy("id")
-                .agg(merge(F.col("msg")).alias("msg"))
-            )
+            if both_ends:
+                edges = index.triplets(state, active)
+            else:
+                edges = index.leaving(state.where("active").select("id", F.col("state").alias("src_state")))
+            sent = F.array(*[F.struct(F.col(end).alias("id"), m.alias("msg")) for end, m in messages])
+            edges = edges.withColumnsRenamed({"__from": "src", "__to": "dst"})
+            combined = edges.select(F.inline(sent)).where("msg IS NOT NULL").groupBy("id").agg(merge(F.col("msg")).alias("msg"))
             state = state.join(combined, "id", "left").select(
                 "id",
                 F.when(F.col("msg").isNotNull(), update(F.col("state"), F.col("msg")))

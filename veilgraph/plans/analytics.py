@@ -154,9 +154,9 @@ def pregel(spark: SparkSession, root: str, rounds: int = 3) -> DataFrame:
         initial_state=F.lit(0).cast("bigint"),
         initial_message=F.lit(100).cast("bigint"),
         update=lambda state, msg: state + msg,
-        send=lambda state, joined: F.lit(1).cast("bigint"),
         merge=F.sum,
         max_iter=rounds,
+        to_dst=F.lit(1).cast("bigint"),
     )
     return out.select("id", F.col("state").cast("bigint").alias("state"))
 
