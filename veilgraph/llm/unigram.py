@@ -12,17 +12,19 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 MARKER = "▁"
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
 LONGEST_CHUNK = 64
+ROWS_AT_ONCE = 256  # ids take more room than their text, so few rows' ids are held together
 # A run of markers and the text up to the next run. No piece reaches over the end of such a chunk.
 CHUNK = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
 
@@ -107,7 +109,7 @@ class Unigram:
         scores = [model.get_score(i) for i in range(n)]
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         unused = [i for i in range(n) if model.is_control(i) or model.is_unknown(i)]
-        normal = [i for i in range(n) if i not in {*byte_ids, *unused}]
+        normal = sorted(set(range(n)) - {*byte_ids, *unused})
         if all(float(scores[i]).is_integer() for i in normal):
             total = math.log(sum(1 / (rank + 1) for rank in range(1, len(normal) + 1)))
             for rank, i in enumerate(sorted(normal, key=lambda i: -scores[i]), 1):
@@ -185,18 +187,35 @@ def _lists(found: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def _rows(docs: DataFrame, id_col: str, text_col: str, *added: StructField) -> tuple[DataFrame, StructType]:
+    """Ids and texts (null: empty), and the schema of ids with ``added`` columns."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return rows, StructType([StructField("doc_id", rows.schema["doc_id"].dataType), *added])
+
+
+PIECES = StructField("pieces", ArrayType(IntegerType()))
+
+
 def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``pieces`` (ids) for each row. ``model`` is the path of a SentencePiece file.
 
     Null and empty texts have no pieces. Repeated rows are encoded each; other columns are ignored.
     """
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = unigram(model)
-        return _lists([own.encode(t.as_py() or "") for t in texts])
+        for part in _parts(batches):
+            pieces = _lists([own.encode(t.as_py()) for t in part.column(1)])
+            yield pa.RecordBatch.from_arrays([part.column(0), pieces], names=["doc_id", "pieces"])
 
-    return docs.select(F.col(id_col).alias("doc_id"), encoded(F.col(text_col)).alias("pieces"))
+    rows, schema = _rows(docs, id_col, text_col, PIECES)
+    return rows.mapInArrow(encoded, schema)
 
 
 def decode_pieces(rows: DataFrame, model: str, pieces_col: str = "pieces") -> DataFrame:
@@ -212,14 +231,15 @@ def decode_pieces(rows: DataFrame, model: str, pieces_col: str = "pieces") -> Da
 
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``pieces`` and ``restored``: whether decoding them gives the text (null: empty) back."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    @F.arrow_udf("pieces array<int>, restored boolean")
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = unigram(model)
-        plain = [t.as_py() or "" for t in texts]
-        found = [own.encode(t) for t in plain]
-        restored = [own.decode(ids.tolist()) == t for ids, t in zip(found, plain)]
-        return pa.StructArray.from_arrays([_lists(found), pa.array(restored, pa.bool_())], names=["pieces", "restored"])
-
-    return rows.select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
+        for part in _parts(batches):
+            found = [own.encode(t.as_py()) for t in part.column(1)]
+            restored = [own.decode(ids.tolist()) == t.as_py() for ids, t in zip(found, part.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), _lists(found), pa.array(restored, pa.bool_())], names=["doc_id", "pieces", "restored"]
+            )
+
+    rows, schema = _rows(docs, id_col, text_col, PIECES, StructField("restored", BooleanType()))
+    return rows.mapInArrow(coded, schema)
