@@ -106,6 +106,18 @@ def test_the_cascade_keeps_the_same_rows_in_any_order(docs, texts):
     assert quality.keep_good(docs.filter("false")).columns == docs.columns
 
 
+def rejecting(text):
+    """Names of the rules that reject a text."""
+    return {r.name for r in quality.BASE_RULES + quality.STYLE_RULES if r.rejects(quality.Text(text))}
+
+
+def test_repeated_lines_are_judged_by_their_share_of_the_text():
+    long = " ".join(f"word{i}" for i in range(120))
+    assert rejecting(f"A short line.\n{long}\nA short line.") == set()
+    lines = [" ".join(f"{a}{i}" for i in range(7)) for a in ("one", "two", "three")]
+    assert "repeated lines" in rejecting("\n".join(lines * 2))
+
+
 def test_viterbi_finds_the_best_of_all_segmentations():
     pieces = ["▁", "a", "b", "ab", "▁a", "ba", "aba", "bb", "é"]
     scores = [-3.0, -2.0, -2.5, -3.1, -3.3, -3.2, -5.0, -4.0, -6.0]

@@ -60,6 +60,13 @@ class Text:
     def n_dup_lines(self) -> int:
         return len(self.lines) - len(set(self.lines))
 
+    @cached_property
+    def dup_line_share(self) -> float:
+        """Share of the text of all lines that lies in copies of earlier lines."""
+        if not self.n_dup_lines:
+            return 0.0
+        return 1 - sum(map(len, set(self.lines))) / sum(map(len, self.lines))
+
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside 8-word windows that occur twice or more."""
@@ -94,7 +101,7 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda t: 10 * t.n_symbols > len(t.words)),
     Rule("capitals", lambda t: t.count(UPPER) > t.count(LOWER)),
-    Rule("repeated lines", lambda t: 100 * t.n_dup_lines > 30 * len(t.lines)),
+    Rule("repeated lines", lambda t: t.dup_line_share > 0.3),
     Rule("word length", lambda t: not 2 * len(t.words) <= t.word_chars <= 20 * len(t.words)),
 )
 
