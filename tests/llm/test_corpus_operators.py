@@ -125,6 +125,14 @@ def test_urls(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
+def test_unwanted_kinds_of_sites(spark):
+    unwanted = ["free-bets", "poker.online", "adult-x", "m.sex-videos", "ads-track", "ads", "click-tracker", "buy-meds", "VIAGRA", "link-exchange", "spam-farm"]
+    harmless = ["adult-education", "sex-education", "poker-history", "bug-tracker", "click", "pharmacy-school", "farm", "links", "loads", "alphabet"]
+    urls = [(i, f"http://{h}.example.org/en/1") for i, h in enumerate(unwanted + harmless)] + [(len(unwanted), "http://x.org/free-bets/adult-x")]
+    found = url_rules.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).collect()
+    assert {r.host for r in found if (r.verdict == "block") != (r.page_id < len(unwanted))} == set()
+
+
 def conversations():
     """Turns made up for this test; some imitate the template's marks."""
     rng = random.Random(9)

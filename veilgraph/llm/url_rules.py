@@ -43,6 +43,17 @@ def text_rule(verdict: str, literal: str) -> Rule:
     return Rule(verdict, rf"(?i)(?<![a-z0-9]){re.escape(literal)}(?![a-z0-9])", tokens)
 
 
+def host_rules(verdict: str, words: str, beside: str = "") -> tuple[Rule, ...]:
+    """A rule for each of ``words``, for hosts that hold it with nothing alphanumeric around it.
+
+    Such a host must also hold a word of ``beside``, if there are any: they tell
+    an unwanted site from a harmless one of the same word.
+    """
+    whole = r"[^/]*(?<![a-z0-9])(?:{})(?![a-z0-9])"
+    company = f"(?={whole.format('|'.join(beside.split()))})" if beside else ""
+    return tuple(Rule(verdict, f"^{company}{whole.format(word)}", (word,)) for word in words.split())
+
+
 SITES = (
     site_rule("allow", "com"),
     site_rule("block", "example.com", "/en/"),
@@ -50,8 +61,43 @@ SITES = (
     site_rule("block", "net", "/es/"),
     site_rule("block", "net", "/fr/"),
 )
-# Common shapes of advertising and link farms, for sites that no rule above names.
-UNWANTED = tuple(text_rule("block", x) for x in ("spam-farm", "cheap-pills", "casino", "free-money", "adserver"))
+# Kinds of unwanted sites, for those that no rule above names.
+BETTING = (
+    text_rule("block", "casino"),
+    *host_rules("block", "casinos sportsbook sportsbooks bookmaker bookmakers roulette blackjack freebets"),
+    *host_rules(
+        "block", "bet bets betting gambling jackpot lottery poker slots spins",
+        beside="best big bonus cash free live lucky online play sport sports vip win wins",
+    ),
+)
+ADULT = (
+    *host_rules("block", "porn porno xxx hentai nsfw camgirls escorts"),
+    *host_rules(
+        "block", "adult adults erotic nude nudes sex sexy",
+        beside="x xx cam cams chat dating girls hot live movies photos pics shop toys tube video videos",
+    ),
+)
+ADVERTISING = (
+    text_rule("block", "adserver"),
+    *host_rules("block", "ads adservice adtrack adclick doubleclick popads popunder"),
+    *host_rules(
+        "block", "ad advert adverts banner banners click clicks pixel",
+        beside="affiliate exchange network serve server servers track tracker trackers tracking",
+    ),
+)
+PILLS = (
+    text_rule("block", "cheap-pills"),
+    *host_rules("block", "viagra cialis levitra tramadol"),
+    *host_rules("block", "drugs meds pharmacy pill pills", beside="buy cheap discount online order rx sale"),
+)
+LINK_FARMS = (
+    text_rule("block", "spam-farm"),
+    text_rule("block", "free-money"),
+    *host_rules("block", "backlinks linkfarm spam"),
+    *host_rules("block", "link links", beside="buy exchange farm farms free seo"),
+    *host_rules("block", "cash money", beside="easy fast free quick"),
+)
+UNWANTED = BETTING + ADULT + ADVERTISING + PILLS + LINK_FARMS
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
