@@ -143,6 +143,19 @@ def conversations():
     return rows + rows[8:12]
 
 
+def size(text):
+    """Tokens of a formatted text, each mark of the template being one."""
+    return len(re.findall(r"<\|im_(?:start|end)\|>|\w+|[^\w\s]", text, re.ASCII))
+
+
+def test_chat_windows_keep_their_budget(spark):
+    rows = [(1, i, "system" if i == 0 else "assistant", "w " * 100) for i in range(1000)] + [(2, i, "user", "") for i in range(3000)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    sizes = {c: [size(w.text) for w in windows if w.conv_id == c] for c in (1, 2)}
+    assert max(sizes[1] + sizes[2]) <= 2048 and len(sizes[1]) > 1 and len(sizes[2]) > 1
+    assert sum(w.text.count("<|im_start|>") - w.n_repeated for w in windows) == len(rows)
+
+
 @pytest.mark.parametrize("budget", [60, 5000])
 def test_chat_windows(spark, budget):
     rows = conversations()
@@ -157,6 +170,12 @@ def test_chat_windows(spark, budget):
         assert [t for w in mine for t in w.targets] == [text for role, text in turns if role == "assistant"]
         if turns[0][0] == "system":
             assert all(w.text.startswith("<|im_start|>system\n") for w in mine)
+        system = size(mine[0].text.split("<|im_end|>\n")[0] + "<|im_end|>") if turns[0][0] == "system" else 0
+        for w, following in zip(mine, [*mine[1:], None]):
+            assert size(w.text) <= budget or len(w.turns) == 1 and w.n_repeated <= (system > 0)
+            if following:  # its first new turn had no room left
+                first = following.text.split("<|im_end|>\n")[following.n_repeated] + "<|im_end|>"
+                assert size(w.text) + size(first) > budget
     digests = {r.conv_id: r for r in queries.chat_digests(table).collect()}
     said = "".join(r[3] for r in rows if r[0] == -1 and r[2] == "assistant")
     assert digests[-1].loss_chars == len(said) and digests[-1].loss_sha256 == hashlib.sha256(said.encode()).hexdigest()

@@ -1,10 +1,13 @@
 r"""Chat formatting in budgeted windows.
 
-A conversation is cut into windows of whole turns. The running total of tokens
-before a turn decides its window, so no turn is looked at twice. Each later
-window begins with the system turn and with the last few turns of the window
-before it. These repeated turns are context: only assistant texts that a window
-holds for the first time are targets of the loss.
+A conversation is cut into windows of whole turns. A window takes turns as long as
+all it holds fits the budget, marks and roles included. Each later window begins
+with the system turn and with the last few turns before it. These repeated turns
+are context: only assistant texts that a window holds for the first time are
+targets of the loss.
+
+Most conversations fit one window. For the others, one pass over the sizes of the
+turns finds where windows begin; texts stay where they are.
 
 A turn is written as ``<|im_start|>role\ntext<|im_end|>\n``. Inside texts,
 ``\`` becomes ``\\`` and ``<|`` becomes ``<\|``, so a text cannot imitate a mark.
@@ -19,8 +22,9 @@ from veilgraph.llm.prefix_sums import prefix_sums
 from veilgraph.session import stored
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-TOKEN = r"\w+|[^\w\s]"
+TOKEN = r"<\|im_start\|>|<\|im_end\|>|\w+|[^\w\s]"
 TURNS_IN_STRETCH = 256
+BROADCAST_ROWS = 1_000_000  # rows of a few longs
 
 
 def escape(text: Column) -> Column:
@@ -39,6 +43,54 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
+def _head(role: Column) -> Column:
+    return F.concat(F.lit(START), _escape_role(role), F.lit("\n"))
+
+
+def _long_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """``_conv, _place, window, new`` for every turn in every window of the conversations
+    that exceed ``budget``. A window's number is the place of its first new turn."""
+    system = F.when(F.col("is_system"), F.col("tokens"))
+    long = (
+        turns.groupBy("conv_id").agg(F.sum("tokens").alias("total"), F.coalesce(F.max(system), F.lit(0)).alias("system"), F.count("*").alias("n_turns"))
+        .filter(F.col("total") > budget).withColumnRenamed("conv_id", "_conv")
+    )
+    recent = Window.partitionBy("_conv").orderBy("before").rangeBetween(-history, -1)
+    sized = turns.join(long, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
+        "_conv", "system", "n_turns", "place", "before", "tokens",
+        F.min(F.when(~F.col("is_system"), F.struct("before", "place"))).over(recent).alias("oldest"),
+    )
+    repeated = F.coalesce(F.col("before") - F.col("oldest.before"), F.lit(0))
+    fits = F.col("oldest").isNotNull() & (F.col("system") + repeated + F.col("tokens") <= budget)
+    context = F.when(F.col("place") == 0, 0).otherwise(F.col("system") + F.when(fits, repeated).otherwise(0))
+    turn = F.struct("place", "tokens", context.alias("context"), F.when(fits, F.col("oldest.place")).otherwise(F.col("place")).alias("first"))
+    stretches = sized.groupBy("_conv", "system", "n_turns", F.floor(F.col("place") / TURNS_IN_STRETCH).alias("stretch")).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")
+    )
+    whole = stretches.groupBy("_conv", "system", "n_turns").agg(F.sort_array(F.collect_list(F.struct("stretch", "turns"))).alias("stretches"))
+
+    def state(used: Column, begun: Column) -> Column:
+        return F.struct(used.cast("long").alias("used"), begun.alias("begun"))
+
+    def add_turn(now: Column, t: Column) -> Column:
+        more = now["used"] + t["tokens"]
+        begin = F.concat(now["begun"], F.array(F.struct(t["place"].alias("place"), t["first"].alias("first"))))
+        return state(F.when(more <= budget, more).otherwise(t["context"] + t["tokens"]), F.when(more <= budget, now["begun"]).otherwise(begin))
+
+    none = F.expr("CAST(array() AS array<struct<place: bigint, first: bigint>>)")
+    # a list for each stretch, as adding to one long list would copy it every time
+    lists = F.aggregate(
+        "stretches", F.array(state(F.lit(budget), none)),
+        lambda done, s: F.concat(done, F.array(F.aggregate(s["turns"], state(F.element_at(done, -1)["used"], none), add_turn))),
+    )
+    begun = whole.select("_conv", "system", "n_turns", F.flatten(lists["begun"]).alias("begun"))
+    ends = F.transform("begun", lambda w, i: F.struct(w["place"].alias("window"), w["first"].alias("first"), F.coalesce(F.get("begun", i + 1)["place"], F.col("n_turns")).alias("end")))
+    windows = begun.select("_conv", "system", F.explode(ends).alias("w")).select("_conv", "system", "w.*")
+    places = F.sequence("first", F.col("end") - 1)
+    with_system = F.when((F.col("system") > 0) & (F.col("window") > 0), F.concat(F.array(F.lit(0).cast("long")), places)).otherwise(places)
+    return windows.select("_conv", "window", F.explode(with_system).alias("_place")).select("*", (F.col("_place") >= F.col("window")).alias("new"))
+
+
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """Formatted windows of conversations with rows of ``conv_id, turn, role, text``.
 
@@ -46,10 +98,12 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     ``n_repeated`` (turns at its start that an earlier window holds too) and
     ``loss`` (start and length in code points of each target).
 
-    New turns of a window start within ``budget`` tokens, words and marks counted.
-    Turns are never cut, so the last can reach beyond. Up to ``history`` tokens
-    before a window are repeated in it, plus a turn of at most that size across
-    the border. The first turn is kept in every window if its role is ``system``.
+    A window ends before the turn that would take its text over ``budget`` tokens:
+    words, punctuation and the template's marks, repeated turns included. Turns are
+    never cut, so a turn that does not fit beside the system turn exceeds the budget,
+    as the only new turn of its window. The whole turns among the last ``history``
+    tokens before a window are repeated in it if its first new turn fits beside them.
+    The first turn is kept in every window if its role is ``system``.
 
     Turns are ordered by number, nulls last, and equal numbers by role and text;
     repeated rows stay. Null roles and texts are empty. No rows give no windows.
@@ -57,31 +111,24 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
+    formatted = F.concat(_head(F.col("role")), escape(F.col("text")), F.lit(END))
     sized = turns.select(
-        "*", F.regexp_count("text", F.lit(TOKEN)).cast("long").alias("tokens"), F.lit(1).alias("one"),
+        "*", F.regexp_count(formatted, F.lit(TOKEN)).cast("long").alias("tokens"), F.lit(1).alias("one"),
         F.floor(F.col("turn") / TURNS_IN_STRETCH).alias("stretch"),
     )
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
     placed = prefix_sums(sized, "conv_id", "stretch", order, {"before": "tokens", "place": "one"})
-    home = F.floor(F.col("before") / budget)
-    rows = stored(placed.select("conv_id", "place", "role", "text", "before", "tokens", home.alias("home")))
-
     is_system = (F.col("place") == 0) & (F.col("role") == "system")
-    border = (F.col("home") + 1) * budget
-    repeats = ~is_system & (F.col("before") >= border - history) & (F.col("tokens") <= history)
-    windows = F.when(repeats, F.array(F.col("home"), F.col("home") + 1)).otherwise(F.array("home"))
-    last = rows.groupBy("conv_id").agg(F.max("home").alias("last")).filter("last > 0")
-    kept = (
-        rows.filter(is_system).join(last.withColumnRenamed("conv_id", "_conv"), F.col("conv_id").eqNullSafe(F.col("_conv")))
-        .select(*rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), "last")).alias("window"))
-    )
-    spread = rows.select("*", F.explode(windows).alias("window")).unionByName(kept)
-
-    head = F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n"))
-    body = escape(F.col("text"))
-    new = F.col("window") == F.col("home")
-    pieces = spread.select(
-        "conv_id", "window", "place", new.alias("new"), F.concat(head, body, F.lit(END)).alias("piece"),
+    rows = stored(placed.select("conv_id", "place", "role", "text", "before", "tokens", is_system.alias("is_system")))
+
+    spread = stored(_long_windows(rows.drop("role", "text"), budget, history))
+    if spread.count() <= BROADCAST_ROWS:
+        spread = F.broadcast(spread)
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("_place"))
+    head, body = _head(F.col("role")), escape(F.col("text"))
+    new = F.coalesce("new", F.lit(True))
+    pieces = rows.join(spread, same, "left").select(
+        "conv_id", F.coalesce("window", F.lit(0)).alias("window"), "place", new.alias("new"), F.concat(head, body, F.lit(END)).alias("piece"),
         F.char_length(head).alias("head"), F.char_length(body).alias("length"), (new & (F.col("role") == "assistant")).alias("target"),
     )
     earlier = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,9 +140,8 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "piece"))).alias("pieces"),
             F.sort_array(F.collect_list("span")).alias("loss"),
-            F.count_if(~F.col("new")).alias("n_repeated"), F.count_if("new").alias("n_new"),
+            F.count_if(~F.col("new")).alias("n_repeated"),
         )
-        .filter("n_new > 0")
         .select("conv_id", "window", F.array_join("pieces.piece", "").alias("text"), "n_repeated", "loss")
     )
 
