@@ -118,6 +118,16 @@ def test_repeated_lines_are_judged_by_their_share_of_the_text():
     assert "repeated lines" in rejecting("\n".join(lines * 2))
 
 
+def test_rules_fit_other_scripts():
+    russian = "Компания IBM сегодня открыла новый центр, где {} инженеров будут изучать языки и писать программы для школ, больниц и библиотек всей страны."
+    assert rejecting(russian) == set()
+    assert "capitals" in rejecting(russian.upper())
+    assert rejecting("今天天气很好，我们一起去公园散步。孩子们在湖边放风筝，老人坐在树下喝茶聊天，大家都觉得这个周末过得非常愉快。") == set()
+    assert rejecting("วันนี้อากาศดีมาก เราไปเดินเล่นที่สวนสาธารณะด้วยกัน เด็กๆเล่นว่าวอยู่ริมทะเลสาบ") == set()
+    assert "few words" in rejecting("今天天气很好。")
+    assert "word length" in rejecting(" ".join(["ж" * 30] * 5 + [f"{i}" + "ы" * 30 for i in range(20)]))
+
+
 def test_viterbi_finds_the_best_of_all_segmentations():
     pieces = ["▁", "a", "b", "ab", "▁a", "ba", "aba", "bb", "é"]
     scores = [-3.0, -2.0, -2.5, -3.1, -3.3, -3.2, -5.0, -4.0, -6.0]

@@ -8,6 +8,7 @@ decides only how long that takes: a text is kept if no rule rejects it.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,11 @@ WHITE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 LOWER = bytes(range(ord("a"), ord("z") + 1))
+WIDE_LEADS = bytes(range(0xE0, 0xF5))  # first bytes of characters from U+0800 on
+LEADS = bytes(range(0xC2, 0xF5))  # of all characters beyond ASCII
+# Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with their punctuation.
+UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U000323af]+")
+UNSPACED_WORD = 2  # characters that count as a word there
 REPEAT_WINDOW = 8
 SAMPLE_ROWS = 2_000
 
@@ -33,8 +39,9 @@ class Text:
     """Measures of one text, each taken when first asked for."""
 
     def __init__(self, text: str | None):
+        self.text = text or ""
         self.raw = encoded(text)
-        self.n_chars = len(text or "")
+        self.n_chars = len(self.text)
 
     def count(self, chars: bytes) -> int:
         return len(self.raw) - len(self.raw.translate(None, chars))
@@ -47,6 +54,25 @@ class Text:
     def word_chars(self) -> int:
         return self.n_chars - self.count(WHITE)
 
+    @cached_property
+    def n_unspaced(self) -> int:
+        """Characters of scripts that put no spaces between words."""
+        return sum(map(len, UNSPACED.findall(self.text))) if self.count(WIDE_LEADS) else 0
+
+    @cached_property
+    def length(self) -> int:
+        """Number of words, estimated where no spaces set them off."""
+        return max(len(self.words), self.n_unspaced // UNSPACED_WORD)
+
+    @cached_property
+    def mostly_capitals(self) -> bool:
+        """Whether more than half of the letters, of any script, are capitals."""
+        upper, lower = self.count(UPPER), self.count(LOWER)
+        others = self.count(LEADS)
+        if upper + others <= lower or not others:  # whatever the others are
+            return upper > lower
+        return 2 * sum(map(str.isupper, self.text)) > sum(map(str.isalpha, self.text))
+
     @cached_property
     def n_symbols(self) -> int:
         return self.count(SYMBOLS)
@@ -95,14 +121,14 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("few words", lambda t: len(t.words) < 20),
+    Rule("few words", lambda t: t.length < 20),
     Rule("repeated passages", lambda t: 100 * t.n_repeat_words > 30 * len(t.words)),
 )
 STYLE_RULES = (
-    Rule("symbols", lambda t: 10 * t.n_symbols > len(t.words)),
-    Rule("capitals", lambda t: t.count(UPPER) > t.count(LOWER)),
+    Rule("symbols", lambda t: 10 * t.n_symbols > t.length),
+    Rule("capitals", lambda t: t.mostly_capitals),
     Rule("repeated lines", lambda t: t.dup_line_share > 0.3),
-    Rule("word length", lambda t: not 2 * len(t.words) <= t.word_chars <= 20 * len(t.words)),
+    Rule("word length", lambda t: 2 * t.n_unspaced <= t.word_chars and not 2 * len(t.words) <= t.word_chars <= 20 * len(t.words)),
 )
 
 
