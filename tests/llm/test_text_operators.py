@@ -128,6 +128,12 @@ def test_rules_fit_other_scripts():
     assert "word length" in rejecting(" ".join(["ж" * 30] * 5 + [f"{i}" + "ы" * 30 for i in range(20)]))
 
 
+def test_words_repeated_in_a_row():
+    words = [f"word{i}" for i in range(30)]
+    assert rejecting(" ".join(w for w in words for _ in range(5))) == {"repeated words"}
+    assert rejecting(" ".join([*words, "that", "that", *words[:5]])) == set()
+
+
 def test_viterbi_finds_the_best_of_all_segmentations():
     pieces = ["▁", "a", "b", "ab", "▁a", "ba", "aba", "bb", "é"]
     scores = [-3.0, -2.0, -2.5, -3.1, -3.3, -3.2, -5.0, -4.0, -6.0]

@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -77,6 +78,11 @@ class Text:
     def n_symbols(self) -> int:
         return self.count(SYMBOLS)
 
+    @cached_property
+    def n_echoes(self) -> int:
+        """Words that equal the word before them."""
+        return sum(map(eq, self.words, self.words[1:]))
+
     @cached_property
     def lines(self) -> list[bytes]:
         """Lines with a word."""
@@ -128,6 +134,7 @@ STYLE_RULES = (
     Rule("symbols", lambda t: 10 * t.n_symbols > t.length),
     Rule("capitals", lambda t: t.mostly_capitals),
     Rule("repeated lines", lambda t: t.dup_line_share > 0.3),
+    Rule("repeated words", lambda t: 100 * t.n_echoes > 30 * len(t.words)),
     Rule("word length", lambda t: 2 * t.n_unspaced <= t.word_chars and not 2 * len(t.words) <= t.word_chars <= 20 * len(t.words)),
 )
 
