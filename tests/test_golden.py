@@ -84,3 +84,19 @@ def test_awkward_landmarks_and_pagerank(awkward):
     want = {1: 0.5853780457, 2: 0.8847343682, 3: 3.9017897686, 4: 0.2093659392, 5: 0.2093659392, 9: 0.2093659392}
     for k, v in want.items():
         assert ranks[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_many_small_deltas_add_up(spark):
+    """A chain feeds a vertex that spreads what it gets, round by round, over ten
+    others; all ten lead to one. Each single delta of theirs is below the tolerance."""
+    edges = [(i, i + 1) for i in range(12)] + [(12, 20 + i) for i in range(10)] + [(20 + i, 40) for i in range(10)]
+    ids = sorted({v for e in edges for v in e})
+    degree = {v: sum(src == v for src, _ in edges) for v in ids}
+    want = dict.fromkeys(ids, 0.15)
+    for _ in range(20):  # more rounds than the longest path
+        want = {v: 0.15 + 0.85 * sum(want[src] / degree[src] for src, dst in edges if dst == v) for v in ids}
+    scale = len(ids) / sum(want.values())
+    g = Graph(spark.createDataFrame([(v,) for v in ids], "id bigint"), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    got = {r["id"]: r["rank"] for r in pr.pagerank_within(g, relative_error=1.2).collect()}
+    tol = 1.2 * 0.15 * 0.15 / 2
+    assert max(abs(got[v] / (want[v] * scale) - 1) for v in ids) <= 2 * tol / 0.15

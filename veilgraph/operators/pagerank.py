@@ -16,6 +16,7 @@ def pagerank(
     max_iter: int | None = None,
     bucket_edges: int | None = None,
     rounds_per_job: int = 3,
+    carry: bool = False,
 ) -> DataFrame:
     """PageRank of every vertex, scaled so the ranks sum to the vertex count.
 
@@ -23,8 +24,9 @@ def pagerank(
     whose delta exceeds ``tol`` sends ``delta / outdegree`` along each out-edge
     (parallel edges and loops count); a vertex receiving a sum ``s`` sets
     ``delta = (1 - reset) * s`` and adds it to its rank, and every other delta
-    becomes 0. The loop ends when no vertex sends (or after ``max_iter``
-    rounds). Returns ``id, rank``.
+    becomes 0. With ``carry``, a delta that was not sent is kept and added to the
+    vertex's next one instead. The loop ends when no vertex sends (or after
+    ``max_iter`` rounds). Returns ``id, rank``.
     """
     spark = g.vertices.sparkSession
     n = shuffle_partitions(g.vertices)
@@ -57,12 +59,13 @@ def pagerank(
                 .groupBy("id")
                 .agg(F.sum("share").alias("s"))
             )
-            got = F.col("s").isNotNull()
+            gain = F.coalesce(F.col("s") * damping, F.lit(0.0))
+            unsent = F.when(sending, 0.0).otherwise(F.col("delta")) if carry else F.lit(0.0)
             state = state.join(sums, "id", "left").select(
                 "id",
                 "degree",
-                (F.col("rank") + F.when(got, F.col("s") * damping).otherwise(0.0)).alias("rank"),
-                F.when(got, F.col("s") * damping).otherwise(0.0).alias("delta"),
+                (F.col("rank") + gain).alias("rank"),
+                (unsent + gain).alias("delta"),
             )
             rounds += 1
         state, remaining = keeper.keep(state, sending)
@@ -74,11 +77,10 @@ def pagerank(
 def pagerank_within(g: Graph, relative_error: float = 0.01, reset: float = 0.15, **kwargs) -> DataFrame:
     """PageRank within ``relative_error`` of its fixed point, relative, per vertex.
 
-    A vertex stops sending once its delta is below ``tol``. The mass it holds
-    back reaches any vertex ``v`` at most in proportion to ``v``'s own rank,
-    ``tol / reset`` per hop, and over all hops at most ``tol / (reset^2)``; the
-    final scaling can double that. So ``tol = relative_error * reset^2 / 2``
-    keeps every rank within the bound.
+    A vertex sends once the deltas it has gathered exceed ``tol``, so in the end it
+    holds back ``tol`` at most. Over all hops, what is held back would add at most
+    ``tol / reset`` of its own rank to any vertex, and the final scaling can double
+    that. ``tol = relative_error * reset^2 / 2`` keeps every rank well within the bound.
     """
     tol = relative_error * reset * reset / 2.0
-    return pagerank(g, tol=tol, reset=reset, **kwargs)
+    return pagerank(g, tol=tol, reset=reset, carry=True, **kwargs)
