@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilgraph.llm import chat, exact_dups, language, mixing, near_dups, quality, token_counts, token_files, unigram, url_rules
+from veilgraph.llm import alignment, chat, decontamination, exact_dups, importance, language, mixing, near_dups, quality, token_counts, token_files, unigram, url_rules
 from veilgraph.session import work_dir
 
 END_OF_DOCUMENT = 1
@@ -95,3 +95,24 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are copies of others but for white space, and which one stays."""
     return exact_dups.exact_groups(_table(spark, root, "documents"), hash_all=True)
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model line up in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.length("groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.align_documents(_table(spark, root, "documents"), *files, groups=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the twentieth of all documents that looks most like the texts of the benchmark."""
+    return importance.draw_like_target(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain ten words in a row, or all words, of a benchmark item."""
+    leaks = decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return leaks.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
