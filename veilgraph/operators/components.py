@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilgraph.operators.frequent_keys import join_by_frequency
 from veilgraph.session import stored
 
 
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of ids, in any direction; repeated edges, self-loops
     and nulls do no harm. Each round links the greater neighbours of a vertex to
     its smallest one, then the smaller ones. Vertices with many edges are reduced
-    before the shuffle, and the number of rounds grows with the logarithm of the
+    before the shuffle and joined to their smallest neighbour in many tasks, and the number of rounds grows with the logarithm of the
     longest path. Every round is written out, so the plan stays short.
     """
     a, b = edges.columns
@@ -24,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.select("u", "v").union(links.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        greater = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = greater.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = greater.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count_if(F.col("v") > F.col("u")).alias("n"))
+        greater = join_by_frequency(both.filter("v > u"), least.filter("n > 0"), "u", "n").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = greater.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        smaller = join_by_frequency(greater, least, "u", "n").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         links = stored(smaller.union(least.select("u", "m")).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == state:
