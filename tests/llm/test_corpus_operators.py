@@ -32,7 +32,7 @@ def test_near_duplicates(docs, texts, words):
                 component = [new if c == old else c for c in component]
     found = by_id(near_dups.near_groups(docs, words=words))
     for i, s in enumerate(sets):
-        assert tuple(found[i * 3]) == (i * 3, len(s), component[i] * 3, component[i] == i)
+        assert tuple(found[i * 3])[:4] == (i * 3, len(s), component[i] * 3, component[i] == i)
 
 
 def test_near_duplicates_of_an_empty_table(docs):

@@ -1,8 +1,8 @@
 """Near-duplicates from an inverted join of MinHash signatures.
 
 Each distinct set of shingles has a signature of COORDINATES values. Sets with a
-similarity of 0.8 agree in about 51 of 64 of them, and in MATCHES or more but for
-about one pair in 100,000. Sets are posted under their values, and only some
+similarity of 0.8 agree in about 51 of 64 of them. This and the sketch below miss
+about one of 200,000 such pairs, and fewer of more similar ones. Sets are posted under their values, and only some
 values need a posting: ordered from rare to frequent, two signatures with that
 many values in common share one among the first COORDINATES - MATCHES + 1. Most
 sets have that many values of their own and drop out at once.
@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 
 from veilgraph.llm.text import encoded
 from veilgraph.operators.components import connected_components
+from veilgraph.operators.frequent_keys import join_by_frequency
 from veilgraph.session import stored
 
 COORDINATES = 64
-MATCHES = 38
+MATCHES = 36  # at a similarity of 0.8, four pairs in a million agree in fewer
 SKETCH_BITS = 4096
-DIFFERENT_BITS = 492  # of those; at a similarity of 0.8, one pair in 100,000 differs in more
+DIFFERENT_BITS = 505  # of those; at a similarity of 0.8, less than one pair in a million differs in more
 LEADERS = 8
 LEAST_LINKED = 0.04  # a round that links fewer of its sets is the last
 BROADCAST_ROWS = 1_000_000  # rows of one or two longs
@@ -127,29 +128,38 @@ def _bounded(rows: DataFrame) -> DataFrame:
 def near_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to)
-    and ``kept`` (whether that is its own) for each row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to),
+    ``kept`` (whether this row has it) and ``text_hash`` for each row of ``docs``.
 
     Two texts are linked if their sets of ``words``-word shingles share at least
     ``percent`` of their union, 80 or more. Texts without words link with nothing.
-    Rows that repeat an id are judged each by its own text. A null id stands alone.
-    Other columns are ignored.
+    Rows that repeat an id are judged each by its own text, which ``text_hash`` tells apart; of those with the
+    smallest id, one text is kept. A null id stands alone. Other columns are ignored.
     """
     if percent < 80:
         raise ValueError("signatures are compared for similarities of 80 percent and more")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(texts.select("doc_id", _signed(F.col("text"), words).alias("s")).select("doc_id", "s.*"), "signed")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    signed = stored(texts.select("doc_id", "text_hash", _signed(F.col("text"), words).alias("s")).select("doc_id", "text_hash", "s.*"), "signed")
+    has_set = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
     sets = stored(
-        signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")),
+        signed.filter(has_set).groupBy("digest").agg(
+            F.min(F.struct("doc_id", "text_hash")).alias("row"), F.count("*").alias("copies"),
+            F.first("n").alias("n"), F.first("signature").alias("signature"),
+        ).withColumn("id", F.monotonically_increasing_id()),
         "sets",
     )
     labels = connected_components(_links(texts, sets, words, percent)).withColumnRenamed("id", "_id")
-    members = signed.join(sets.select("digest", "id"), "digest", "left").join(labels, F.col("id") == F.col("_id"), "left")
-    component = F.coalesce("component", "id", "doc_id")
-    return members.select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    labelled = sets.join(labels, F.col("id") == F.col("_id"), "left").select("digest", "copies", "row", F.coalesce("component", "id").alias("component"))
+    labelled = stored(labelled, "labelled")
+    first = labelled.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("sets"))
+    named = stored(join_by_frequency(labelled, first, "component", "sets").select("digest", "copies", "first"), "named")
+    linked = join_by_frequency(signed.filter(has_set), named, "digest", "copies").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"),
+        (F.col("first") == F.struct("doc_id", "text_hash")).alias("kept"), "text_hash",
     )
+    return linked.unionByName(signed.filter(~has_set).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), "text_hash"
+    ))
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -167,8 +177,9 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     """Enough links between sets to give every component; ids are those of the sets."""
     members = stored(_postings(sets).select("value", "id", F.col("id").alias("component")), "postings")
     posted = _bounded(stored(members.select("id").distinct(), "posted"))
-    own = stored(texts.join(posted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "texts")
-    sketches = own.select(F.col("doc_id").alias("id"), _sketched(F.col("text"), words).alias("sketch"))
+    rows = _bounded(stored(sets.join(posted, "id", "left_semi").select("id", "row.*"), "rows"))
+    own = stored(texts.join(rows, ["doc_id", "text_hash"]).select("id", "text").dropDuplicates(["id"]), "texts")
+    sketches = own.select("id", _sketched(F.col("text"), words).alias("sketch"))
     signatures = stored(sets.join(posted, "id", "left_semi").select("id", "n", "signature").join(sketches, "id"), "signatures")
     links = stored(texts.sparkSession.createDataFrame([], "a bigint, b bigint"), "links")
     for turn in count():
@@ -238,6 +249,6 @@ def _remaining(members: DataFrame, signatures: DataFrame, percent: int) -> DataF
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets of shingles are similar enough."""
     pairs = _bounded(stored(pairs, "pairs"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs, "b")
-    both = second.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(pairs, "b")
+    both = second.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.filter(_similar(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b")
