@@ -25,6 +25,11 @@ FRAME_TOKENS = 1 << 22
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 400_000
 
+FIRST_ODD_LETTER = "\u0130"  # up to here, lower case is one letter and no letter is taken apart
+END_MARKS = ".,;:!?"
+# Bytes that are not printable Latin-1 characters, as the vocabulary writes them: from U+0100 on, in turn.
+HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 FRAME_SCHEMA = (
     "part int, frame int, tokens_before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "frequencies binary, blocks array<binary>"
@@ -53,8 +58,13 @@ class WordIds(dict):
         self.limit = limit
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters: a single piece for the merge table
-            ids = array("I", [t.id for t in self.model.tokenize(word.decode().lower())]).tobytes()
+        text = word.decode()
+        plain = max(text) < FIRST_ODD_LETTER
+        if plain and text.isalpha():  # a single piece for the merge table
+            letters = text.lower().encode().decode("latin-1").translate(HIDDEN_BYTES)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        elif plain and text[-1] in END_MARKS and text[:-1].isalpha():  # the tokenizer cuts between letters and marks
+            ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = self.whole(word)
         if len(self) < self.limit and len(word) < 64:
