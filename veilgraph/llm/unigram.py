@@ -66,6 +66,7 @@ class DoubleArrayTrie:
             for byte, child in children[node].items():
                 self.owner[base + byte + 1] = state
                 todo.append((child, base + byte + 1))
+        self._owner(max(self.base) + 256)  # so that every byte leads from every state to some place
 
     def _owner(self, place: int) -> int:
         if place >= len(self.owner):
@@ -86,6 +87,9 @@ class Unigram:
         if MARKER not in pieces:
             raise ValueError("without a piece for the marker, a space can't be told from a marker in the text")
         self.trie = DoubleArrayTrie({p.encode(): i for i, p in enumerate(pieces) if i not in skip and p})
+        self.longest = max(len(p.encode()) for i, p in enumerate(pieces) if i not in skip)
+        # Two characters that no piece has side by side: every segmentation is cut between them.
+        self.joined = {p[j : j + 2] for i, p in enumerate(pieces) if i not in skip for j in range(len(p) - 1)}
         self.scores = list(scores)
         self.byte_ids = list(byte_ids)
         self.byte_score = min(s for i, s in enumerate(scores) if i not in skip) - 10.0
@@ -120,29 +124,33 @@ class Unigram:
         """Ids of the best segmentation; of equal ones, that with the longest last pieces."""
         raw = chunk.encode()
         base, owner, value, scores = self.trie.base, self.trie.owner, self.trie.value, self.scores
-        size, n = len(owner), len(raw)
+        n = len(raw)
         best = [-math.inf] * (n + 1)
         best[0] = 0.0
         cut: list[tuple[int, int]] = [(0, -1)] * (n + 1)
-        for i in range(n):
+        steps = [byte + 1 for byte in raw]
+        i = 0
+        while i < n:  # at the start of each character
             here = best[i]
-            if here == -math.inf:  # inside a character
-                continue
-            state = 0
-            for j in range(i, n):
-                after = base[state] + raw[j] + 1
-                if after >= size or owner[after] != state:
+            state, end = 0, i
+            for step in steps[i : i + self.longest]:
+                after = base[state] + step
+                if owner[after] != state:
                     break
                 state = after
+                end += 1
                 piece = value[state]
-                if piece >= 0 and here + scores[piece] > best[j + 1]:
-                    best[j + 1] = here + scores[piece]
-                    cut[j + 1] = (i, piece)
+                if piece >= 0:
+                    total = here + scores[piece]
+                    if total > best[end]:
+                        best[end] = total
+                        cut[end] = (i, piece)
             lead = raw[i]
             end = i + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
             if here + (end - i) * self.byte_score > best[end]:
                 best[end] = here + (end - i) * self.byte_score
                 cut[end] = (i, -1)
+            i = end
         ids: list[int] = []
         while n:
             i, piece = cut[n]
@@ -154,7 +162,10 @@ class Unigram:
     def _packed(self, chunk: str) -> bytes:
         ids = self.cache.get(chunk)
         if ids is None:
-            ids = array("i", self.best_pieces(chunk)).tobytes()
+            if len(chunk) > 1 and chunk[-2:] not in self.joined:  # mostly a word and the mark after it
+                ids = self._packed(chunk[:-1]) + self._packed(chunk[-1])
+            else:
+                ids = array("i", self.best_pieces(chunk)).tobytes()
             if len(self.cache) < CACHED_CHUNKS and len(chunk) <= LONGEST_CHUNK:
                 self.cache[chunk] = ids
         return ids
