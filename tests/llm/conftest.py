@@ -8,6 +8,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\n", "x", "Eén  woord\u00a0of\u2003twee\u3000", "tab\tand\x0bvertical\x0cfeed\r\n", "a\x1cb\x85c\u200bd",
     "it's I'LL don't 123 4,567 --- !!", "naïve café H\u0331 İstanbul ΣΑΣ", "🙂🙂 梦想 ▁marker ▁▁", "<|endoftext|>  <|startoftext|> <| \\ <\\|",
     "  leading and trailing  ", "two  spaces   three\n\n\nlines \n x", "12.5 % $ # & |", "word " * 400, "ab" * 30000,
+    "这里写的是一段没有空格的长文字。" + "".join(map(chr, range(0x4E00, 0x4F00))),
 ]
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from veilgraph.llm.alignment import align_documents
-from veilgraph.llm.frequent_keys import join_by_frequency, join_small
+from veilgraph.operators.frequent_keys import join_by_frequency, join_small
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 

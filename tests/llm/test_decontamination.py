@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from veilgraph.llm import frequent_keys
+from veilgraph.operators import frequent_keys
 from veilgraph.llm.decontamination import find_leaks
 
 

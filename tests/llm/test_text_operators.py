@@ -65,6 +65,12 @@ def test_token_files_hold_what_the_library_gives(spark, docs, texts, monkeypatch
         start += len(ids)
 
 
+def test_words_with_their_own_way_have_the_ids_of_the_library():
+    own = token_files.WordIds(tokenizer("word_bpe_49k.json"))
+    words = [w for c in range(0x21, 0x600) for w in (chr(c), f"a{chr(c)}B", f"a{chr(c)}.", f"É{chr(c)}!") if len(w.encode().split()) == 1]
+    assert [w for w in words if own[w.encode()] != own.whole(w.encode())] == []
+
+
 def test_token_files_of_an_empty_table(spark, docs):
     path = work_dir(spark, "tokens")
     token_files.write_token_files(docs.filter("false"), path, tokenizer("word_bpe_49k.json"), 1)
@@ -102,7 +108,9 @@ def test_quality_measures(docs, texts):
 def test_the_cascade_keeps_the_same_rows_in_any_order(docs, texts):
     kept = {r.doc_id for r in quality.keep_good(docs).collect()}
     assert kept == {r.doc_id for r in quality.keep_good(docs, tuple(reversed(quality.BASE_RULES + quality.STYLE_RULES))).collect()}
-    assert kept == {r.doc_id for r in quality.measure(docs).filter("kept").collect()}
+    counted = {r.doc_id for r in quality.keep_good(docs, quality.COUNTED_BASE_RULES + quality.STYLE_RULES).collect()}
+    assert counted == {r.doc_id for r in quality.measure(docs).filter("kept").collect()}
+    assert {texts[i // 3][0] for i in kept - counted} == {"这"}  # measured in words as spaces set them off
     assert quality.keep_good(docs.filter("false")).columns == docs.columns
 
 

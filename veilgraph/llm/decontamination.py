@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilgraph.llm.frequent_keys import join_small
+from veilgraph.operators.frequent_keys import join_small
 from veilgraph.llm.letter_words import WORD, words
 from veilgraph.session import stored
 

@@ -130,6 +130,8 @@ BASE_RULES = (
     Rule("few words", lambda t: t.length < 20),
     Rule("repeated passages", lambda t: 100 * t.n_repeat_words > 30 * len(t.words)),
 )
+# The same by the plain number of words, whatever the script.
+COUNTED_BASE_RULES = (Rule("few words", lambda t: len(t.words) < 20), *BASE_RULES[1:])
 STYLE_RULES = (
     Rule("symbols", lambda t: 10 * t.n_symbols > t.length),
     Rule("capitals", lambda t: t.mostly_capitals),
@@ -183,7 +185,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """``doc_id``, the measures of its text, ``base_failed`` and ``kept`` for each row.
 
     All measures are taken of every text; texts that pass the base rules go
-    through the cascade of the others. Null texts are empty, repeated rows are
+    through the cascade of the others. The base rules take words as spaces set them
+    off, so a text without spaces has one word and fails. Null texts are empty, repeated rows are
     measured each, and other columns are ignored.
     """
     ordered = cascade_order(docs, STYLE_RULES, text_col)
@@ -194,7 +197,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         rows = []
         for text in texts:
             t = Text(text.as_py())
-            failed = any(r.rejects(t) for r in BASE_RULES)
+            failed = any(r.rejects(t) for r in COUNTED_BASE_RULES)
             kept = not failed and not any(r.rejects(t) for r in ordered)
             rows.append((len(t.words), t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, failed, kept))
         columns = list(zip(*rows)) or [[] for _ in fields]
