@@ -8,9 +8,9 @@ it kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veilgraph.llm import exact_dups, mixing, near_dups, quality, unigram
+from veilgraph.llm.keeping import keep_one_of_each
 from veilgraph.llm.queries import tokenizer_file
 from veilgraph.session import stored
 
@@ -22,12 +22,12 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_dups.exact_groups(docs))
+    return keep_one_of_each(docs, exact_dups.exact_groups(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that near-duplicates connect, over five-word shingles."""
-    return _without(docs, near_dups.near_groups(docs))
+    return keep_one_of_each(docs, near_dups.near_groups(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +49,6 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that were kept. Texts stay where they are if the others' ids are few."""
-    dropped = stored(judged.filter("NOT kept").select(F.col("doc_id").alias("_dropped")))
-    few = dropped.count() <= near_dups.BROADCAST_ROWS
-    return docs.join(F.broadcast(dropped) if few else dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each reading what the one before it wrote."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
