@@ -19,7 +19,7 @@ Unused columns cost nothing: Catalyst prunes them back to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,11 @@ from veilgraph.schema import IN_ID_PROPERTY, OUT_ID_PROPERTY, PROPS_MAP, VERTEX_
 from veilgraph.sources import store
 
 
+# Column name to (property name, how to read its folded value), such as
+# ``{"kind": ("kind", as_string)}``.
+Values = Mapping[str, tuple[str, Callable[[Column], Column]]]
+
+
 @dataclass(frozen=True)
 class Graph:
     vertices: DataFrame
@@ -77,61 +82,58 @@ def _staged_visible(rows: DataFrame, envelope: list[str], held: str) -> DataFram
     )
 
 
-def _typed_longs(df: DataFrame, names: dict[str, str], keep: list[str]) -> DataFrame:
-    """Add one long column per reserved property: the folded value if long or int.
+def _with_values(df: DataFrame, values: Values, keep: list[str]) -> DataFrame:
+    """Add one column per entry of ``values``, read from the folded property.
 
     Two projections so that each property list is scanned once per name: the
     folded struct is materialised first, then its fields are read.
     """
-    structs = df.select(
-        *keep, "properties", *[folded_value("properties", p).alias(f"__{c}") for c, p in names.items()]
-    )
-    return structs.select(
-        *keep,
-        "properties",
-        *[as_long(F.col(f"__{c}")).alias(c) for c in names],
-    )
+    structs = df.select(*keep, "properties", *[folded_value("properties", p).alias(f"__{c}") for c, (p, _) in values.items()])
+    return structs.select(*keep, "properties", *[read(F.col(f"__{c}")).alias(c) for c, (_, read) in values.items()])
 
 
-def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str) -> DataFrame:
+def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str, values: Values | None = None) -> DataFrame:
     """Current vertices of a named graph visible under ``tokens``, with ids.
 
     Columns: row_key, visibility, id (null when the folded ``__LongId`` is missing
     or not an integer), properties (allowed only) and props (folded). The id and
     the fold are computed per stored row before the current version is picked,
     so the version shuffle moves narrow values; denied rows carry no properties.
+    ``values`` adds columns read from single properties in the same way. A caller that
+    uses them instead of ``props`` keeps property maps out of the shuffle.
     """
     held = tokens_sql(tokens)
     rows = store.graph_rows(stored, graph)
     staged = _staged_visible(rows, ["row_key", "visibility"], held)
     keep = ["graph_name", "row_key", "written_at", "visibility", "allowed"]
-    typed = _typed_longs(staged, {"id": VERTEX_ID_PROPERTY}, keep)
+    typed = _with_values(staged, {"id": (VERTEX_ID_PROPERTY, as_long), **(values or {})}, keep)
     folded = with_folded(typed, "properties")
     current = store.current_versions(
-        folded, ["visibility", "allowed", "id", "properties", "props", "written_at"]
+        folded, ["visibility", "allowed", "id", *(values or {}), "properties", "props", "written_at"]
     )
     out = current.where(F.col("allowed")).drop("allowed", "written_at")
     return out if graph is None else out.drop("graph_name")
 
 
-def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str) -> DataFrame:
+def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str, values: Values | None = None) -> DataFrame:
     """Current edges of a named graph visible under ``tokens``, with end ids.
 
     Columns: row_key, from_key, to_key, label, visibility, src, dst (null when the
     folded ``__OUTLongId``/``__INLongId`` is missing or not an integer),
     properties (allowed only) and props (folded). An edge is judged by its own
-    label only.
+    label only. ``values`` adds columns as in :func:`load_vertices`.
     """
     held = tokens_sql(tokens)
     rows = store.graph_rows(stored, graph)
     envelope = ["row_key", "from_key", "to_key", "label", "visibility"]
     staged = _staged_visible(rows, envelope, held)
     keep = ["graph_name", "written_at", *envelope, "allowed"]
-    typed = _typed_longs(staged, {"src": OUT_ID_PROPERTY, "dst": IN_ID_PROPERTY}, keep)
+    ends = {"src": (OUT_ID_PROPERTY, as_long), "dst": (IN_ID_PROPERTY, as_long)}
+    typed = _with_values(staged, {**ends, **(values or {})}, keep)
     folded = with_folded(typed, "properties")
     current = store.current_versions(
         folded,
-        ["from_key", "to_key", "label", "visibility", "allowed", "src", "dst", "properties", "props", "written_at"],
+        ["from_key", "to_key", "label", "visibility", "allowed", "src", "dst", *(values or {}), "properties", "props", "written_at"],
     )
     out = current.where(F.col("allowed")).drop("allowed", "written_at")
     return out if graph is None else out.drop("graph_name")
@@ -191,6 +193,8 @@ def load_graph(
     stored_edges: DataFrame,
     graph: str,
     tokens: Iterable[str] | str,
+    vertex_values: Values | None = None,
+    edge_values: Values | None = None,
 ) -> Graph:
     """The analytic graph of a named graph as a reader holding ``tokens`` sees it.
 
@@ -199,11 +203,14 @@ def load_graph(
     edge ends from ``__OUTLongId`` and ``__INLongId``; elements without them are
     dropped. A visible edge to a hidden, id-less or missing vertex brings that end
     back as a bare vertex with no attribute of the hidden vertex.
+
+    ``vertex_values`` and ``edge_values`` add a column for each property that a caller
+    needs by itself (see :func:`load_vertices`); it is null on bare vertices.
     """
-    v = load_vertices(stored_vertices, graph, tokens)
-    e = load_edges(stored_edges, graph, tokens)
-    v = v.where(F.col("id").isNotNull()).select("id", "row_key", "visibility", "properties", "props")
+    v = load_vertices(stored_vertices, graph, tokens, vertex_values)
+    e = load_edges(stored_edges, graph, tokens, edge_values)
+    v = v.where(F.col("id").isNotNull()).select("id", "row_key", "visibility", *(vertex_values or {}), "properties", "props")
     e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
-        "row_key", "src", "dst", "from_key", "to_key", "label", "visibility", "properties", "props"
+        "row_key", "src", "dst", "from_key", "to_key", "label", "visibility", *(edge_values or {}), "properties", "props"
     )
     return build_graph(v, e, order="row_key", default={"props": F.create_map().cast(PROPS_MAP)})

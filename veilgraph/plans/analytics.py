@@ -7,33 +7,45 @@ operator and returns a lazy DataFrame with flat columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilgraph.functions.properties import as_double, as_long, as_number, as_string, make_value
 from veilgraph.functions.text import display_text
-from veilgraph.graph import Graph, load_graph
+from veilgraph.graph import Graph, Values, load_graph
 from veilgraph.operators import pagerank as pr
 from veilgraph.operators import components, paths, structure, transform
+from veilgraph.operators.neighbourhood import neighbourhood
 from veilgraph.operators.pregel import pregel as run_pregel
 from veilgraph.plans.reads import user_tokens
+from veilgraph.session import stored
 from veilgraph.sources import store
 
 HUB = 600000000000000001
 HUBS = (600000000000000001, 600000000000000008, 600000000000000015, 600000000000000022, 600000000000000029)
 
 
-def reader_graph(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> Graph:
+# Single properties that queries read, extracted before versions are picked.
+NAME = {"name": ("name", as_string)}
+KIND = {"kind": ("kind", as_string)}
+AGE = {"age": ("age", as_long)}
+PRICE = {"price": ("price", as_double)}
+WEIGHT = {"weight": ("weight", as_number)}
+
+
+def reader_graph(
+    spark: SparkSession, root: str, graph: str = "main", user: str = "user_001",
+    vertex_values: Values | None = None, edge_values: Values | None = None,
+) -> Graph:
     """The analytic graph of ``graph`` as ``user`` sees it (ids from reserved properties)."""
     return load_graph(
-        store.stored_vertices(spark, root), store.stored_edges(spark, root), graph, user_tokens(spark, root, user)
+        store.stored_vertices(spark, root), store.stored_edges(spark, root), graph, user_tokens(spark, root, user),
+        vertex_values, edge_values,
     )
 
 
-def _kind(g: Graph, kind: str) -> DataFrame:
-    return g.vertices.where(as_string(F.col("props")["kind"]) == F.lit(kind))
-
-
 def build_graph(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
     """Graph vertices: one row per id, ``added`` for bare ends brought in by edges."""
     return reader_graph(spark, root, graph, user).vertices.select("id", "row_key", "added")
@@ -46,20 +58,15 @@ def connected_components(spark: SparkSession, root: str, graph: str = "main", us
     return g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
-def weighted_edges(g: Graph) -> DataFrame:
-    """Edges with a numeric ``weight`` read from the folded ``weight`` property."""
-    return transform.map_edges(g, weight=as_number(F.col("props")["weight"])).edges
-
-
 def map_edges(spark: SparkSession, root: str) -> DataFrame:
     """Each edge's ``weight`` property as a numeric weight (null if not numeric)."""
-    return weighted_edges(reader_graph(spark, root)).select("row_key", "src", "dst", "weight")
+    return reader_graph(spark, root, edge_values=WEIGHT).edges.select("row_key", "src", "dst", "weight")
 
 
 def map_vertices(spark: SparkSession, root: str) -> DataFrame:
     """Display name per vertex: the folded ``name`` string trimmed and NFC-normalised."""
-    g = reader_graph(spark, root)
-    mapped = transform.map_vertices(g, display=display_text(as_string(F.col("props")["name"])))
+    g = reader_graph(spark, root, vertex_values=NAME)
+    mapped = transform.map_vertices(g, display=display_text(F.col("name")))
     return mapped.vertices.select("id", "display")
 
 
@@ -77,14 +84,15 @@ def set_edge_property(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_vertices(spark: SparkSession, root: str) -> DataFrame:
     """Product vertices: folded ``kind`` is exactly ``product``."""
-    g = reader_graph(spark, root)
-    return transform.filter_vertices(g, as_string(F.col("props")["kind"]) == F.lit("product")).select("id", "row_key")
+    g = reader_graph(spark, root, vertex_values=KIND)
+    return transform.filter_vertices(g, F.col("kind") == F.lit("product")).select("id", "row_key")
 
 
 def filter_by_property(spark: SparkSession, root: str) -> DataFrame:
     """Vertices whose integer ``age`` (0 when missing, hidden or not an integer) exceeds 15."""
-    g = reader_graph(spark, root)
-    return transform.filter_by_property(g, "age", "integer", 0, lambda age: age > 15).select("id", "age")
+    g = reader_graph(spark, root, vertex_values=AGE)
+    known = transform.map_vertices(g, age=F.coalesce("age", F.lit(0).cast("long")))
+    return transform.filter_vertices(known, F.col("age") > 15).select("id", "age")
 
 
 def filter_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -95,8 +103,7 @@ def filter_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def triplets(spark: SparkSession, root: str) -> DataFrame:
     """One row per edge with the row key and folded name of both ends."""
-    g = reader_graph(spark, root)
-    g = transform.map_vertices(g, name=as_string(F.col("props")["name"]))
+    g = reader_graph(spark, root, vertex_values=NAME)
     t = structure.triplets(g, ["row_key", "name"])
     return t.select(
         "row_key", "label", "src", "dst", "src_row_key", "dst_row_key", "src_name", "dst_name"
@@ -117,25 +124,26 @@ def mask(spark: SparkSession, root: str, other_user: str = "nobody") -> DataFram
     return _element_refs(structure.mask(g, other))
 
 
+def part_around(g: Graph, keep_vertex: int, into: int) -> Graph:
+    """One vertex, and the edges into another."""
+    return Graph(
+        g.vertices.where(F.col("id") == F.lit(keep_vertex).cast("bigint")),
+        g.edges.where(F.col("dst") == F.lit(into).cast("bigint")),
+    )
+
+
 def filter_graph(spark: SparkSession, root: str, keep_vertex: int = HUB, into: int = HUBS[1]) -> DataFrame:
     """Mask the graph with one vertex plus the edges into a second hub (and their ends)."""
     g = reader_graph(spark, root)
-
-    def preprocess(h: Graph) -> Graph:
-        return Graph(
-            h.vertices.where(F.col("id") == F.lit(keep_vertex).cast("bigint")),
-            h.edges.where(F.col("dst") == F.lit(into).cast("bigint")),
-        )
-
-    return _element_refs(structure.filter_graph(g, preprocess))
+    return _element_refs(structure.filter_graph(g, lambda h: part_around(h, keep_vertex, into)))
 
 
 def graph_counts(spark: SparkSession, root: str) -> DataFrame:
     """Vertices, edges, loops, reverse edges and product vertices of the graph."""
-    g = reader_graph(spark, root)
+    g = reader_graph(spark, root, vertex_values=KIND)
     return structure.graph_counts(
         g,
-        vertex_conditions={"product_vertices": as_string(F.col("props")["kind"]) == F.lit("product")},
+        vertex_conditions={"product_vertices": F.col("kind") == F.lit("product")},
         edge_conditions={"loops": F.col("src") == F.col("dst"), "reverse_edges": F.col("src") > F.col("dst")},
     ).select("vertices", "edges", "loops", "reverse_edges", "product_vertices")
 
@@ -161,10 +169,50 @@ def pregel(spark: SparkSession, root: str, rounds: int = 3) -> DataFrame:
     return out.select("id", F.col("state").cast("bigint").alias("state"))
 
 
+def pregel_either_end(spark: SparkSession, root: str, rounds: int = 3) -> DataFrame:
+    """Even out states along edges: each active edge sends 1 to the end with the lower state.
+
+    States start as numbers of out-edges. One run for each rule of which edges are
+    active after the first round: those whose source, target, either end or both received a message.
+    """
+    g = reader_graph(spark, root)
+    degrees = stored(structure.degrees(g).select("id", "out_degree"), "degrees")
+    edges = stored(g.edges.select("src", "dst"), "edges")
+    one = F.lit(1).cast("long")
+    runs = [
+        run_pregel(
+            Graph(degrees, edges),
+            initial_state=F.col("out_degree"),
+            initial_message=F.lit(0).cast("long"),
+            update=lambda state, received: state + received,
+            merge=F.sum,
+            max_iter=rounds,
+            to_dst=F.when(F.col("dst_state") < F.col("src_state"), one),
+            to_src=F.when(F.col("src_state") < F.col("dst_state"), one),
+            active=active,
+            both_ends=True,
+        ).select(F.lit(active).alias("active"), "id", "state")
+        for active in ("out", "in", "either", "both")
+    ]
+    return reduce(DataFrame.unionByName, runs)
+
+
+def neighbourhood_job(spark: SparkSession, root: str, centre: int = HUBS[2], reach: int = 2) -> DataFrame:
+    """Everything within ``reach`` edges of a vertex, and all edges in between."""
+    part = neighbourhood(reader_graph(spark, root), centre, reach)
+    null = F.lit(None)
+    vertices = part.vertices.select(
+        F.lit("vertex").alias("kind"), F.col("id").cast("string").alias("ref"),
+        null.cast("long").alias("src"), null.cast("long").alias("dst"), "hops",
+    )
+    edges = part.edges.select(F.lit("edge").alias("kind"), F.col("row_key").alias("ref"), "src", "dst", null.cast("int").alias("hops"))
+    return vertices.unionByName(edges)
+
+
 def route_graph(spark: SparkSession, root: str) -> Graph:
     """The reader's graph with numeric weights, keeping only positive weights."""
-    g = reader_graph(spark, root)
-    edges = weighted_edges(g).where(F.col("weight") > 0).select("src", "dst", "weight")
+    g = reader_graph(spark, root, edge_values=WEIGHT)
+    edges = g.edges.where(F.col("weight") > 0).select("src", "dst", "weight")
     return Graph(g.vertices.select("id"), edges)
 
 
@@ -257,13 +305,5 @@ def dangling_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_kind_vertices(spark: SparkSession, root: str) -> DataFrame:
     """Typed user and product rows from the dynamic properties."""
-    g = reader_graph(spark, root)
-    p = F.col("props")
-    kind = as_string(p["kind"])
-    return g.vertices.where(kind.isin("user", "product")).select(
-        "id",
-        kind.alias("kind"),
-        as_string(p["name"]).alias("name"),
-        as_long(p["age"]).alias("age"),
-        as_double(p["price"]).alias("price"),
-    )
+    g = reader_graph(spark, root, vertex_values=KIND | NAME | AGE | PRICE)
+    return g.vertices.where(F.col("kind").isin("user", "product")).select("id", "kind", "name", "age", "price")
