@@ -13,11 +13,13 @@ accessors are ordinary column expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilgraph.functions.visibility import fresh_name, sql_string
-from veilgraph.schema import PROP_VALUE, PROPS_MAP
+from veilgraph.schema import PROP_VALUE, PROPERTY, PROPS_MAP, VALUE_FIELDS
 
 PROPS_MAP_SQL = PROPS_MAP.simpleString()
 VALUE_SQL = PROP_VALUE.simpleString()
@@ -156,6 +158,18 @@ def make_value(
     )
 
 
+def stored_properties(**values: tuple[str, Column]) -> Column:
+    """A stored property list from ``name=(value_type, value)``: public, with empty keys. Null values are left out."""
+    entries = [
+        F.struct(
+            F.lit(name).alias("name"), F.lit("").alias("key"), F.lit("").alias("visibility"), F.lit(value_type).alias("value_type"),
+            *((value if field == f"{value_type}_value" else F.lit(None)).alias(field) for field in VALUE_FIELDS),
+        ).cast(PROPERTY)
+        for name, (value_type, value) in values.items()
+    ]
+    return F.filter(F.array(*entries), lambda p: reduce(Column.__or__, (p[f].isNotNull() for f in VALUE_FIELDS)))
+
+
 def with_property(props: Column | str, name: str, value: Column) -> Column:
     """Insert or replace one entry of a folded map; a null map counts as empty."""
     props = F.col(props) if isinstance(props, str) else props

@@ -25,6 +25,7 @@ files can read every element.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -122,6 +123,21 @@ def label_malformed(label: str) -> Column:
     return F.expr(label_malformed_sql(label))
 
 
+def renamed_token_sql(label: str, old: str, new: str) -> str:
+    """SQL for a label in which the token ``old`` reads ``new``.
+
+    Tokens match whole and case-sensitively. Malformed, empty and null labels, and
+    labels without the token, stay as they are.
+    """
+    for token in (old, new):
+        if not re.fullmatch(_TOKEN, token):
+            raise ValueError(f"not a visibility token: {token!r}")
+    whole = rf"(?<![{TOKEN_CHARS}]){re.escape(old)}(?![{TOKEN_CHARS}])"
+    renamed = f"regexp_replace({label}, {sql_string(whole)}, {sql_string(new)})"
+    # Only labels with the token are worth the test of their form.
+    return f"(CASE WHEN {label} RLIKE {sql_string(whole)} AND NOT {label_malformed_sql(label)} THEN {renamed} ELSE {label} END)"
+
+
 def allowed_properties_sql(properties: str, tokens: Iterable[str] | str) -> str:
     """SQL for the property list reduced to the entries the tokens allow."""
     p = fresh_name("p")

@@ -36,6 +36,7 @@ def join_small(rows: DataFrame, table: DataFrame, key: str, most: int = BROADCAS
     """
     if table.count() <= most:
         return rows.join(F.broadcast(table), key)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    hashed = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashed), F.lit(salts)).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")

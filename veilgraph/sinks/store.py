@@ -67,16 +67,18 @@ def stored_edges_of(g: Graph, name: str) -> DataFrame:
     )
 
 
-def _graph_exists(spark: SparkSession, path: str, name: str) -> bool:
+def graph_exists(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether the table at ``path`` holds the named graph ``name``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/graph_name={name}")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def _write(df: DataFrame, path: str, name: str, overwrite: bool) -> None:
+def write_rows(df: DataFrame, path: str, name: str, overwrite: bool = False) -> None:
+    """Write stored rows of the named graph ``name`` to the table at ``path``, beside its other graphs."""
     spark = df.sparkSession
-    if _graph_exists(spark, path, name) and not overwrite:
+    if graph_exists(spark, path, name) and not overwrite:
         raise GraphExistsError(f"graph {name!r} already exists under {path}")
     writer = df.write.partitionBy("graph_name")
     if overwrite:
@@ -88,9 +90,9 @@ def _write(df: DataFrame, path: str, name: str, overwrite: bool) -> None:
 
 def save_vertices(g: Graph, root: str, name: str, overwrite: bool = False) -> None:
     """Write the graph's vertices as named graph ``name`` of the store at ``root``."""
-    _write(stored_vertices_of(g, name), table_path(root, VERTEX_TABLE), name, overwrite)
+    write_rows(stored_vertices_of(g, name), table_path(root, VERTEX_TABLE), name, overwrite)
 
 
 def save_edges(g: Graph, root: str, name: str, overwrite: bool = False) -> None:
     """Write the graph's edges as named graph ``name`` of the store at ``root``."""
-    _write(stored_edges_of(g, name), table_path(root, EDGE_TABLE), name, overwrite)
+    write_rows(stored_edges_of(g, name), table_path(root, EDGE_TABLE), name, overwrite)
