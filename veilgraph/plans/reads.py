@@ -72,8 +72,10 @@ def get_elements(
     wanted = (requests if requests is not None else store.reindex_requests(spark, root)).select(
         "kind", "graph_name", "row_key"
     ).distinct()
-    elements = store.current_elements(store.stored_vertices(spark, root), store.stored_edges(spark, root))
-    found = elements.join(wanted, ["kind", "graph_name", "row_key"], "left_semi")
+    found = store.current_elements(
+        store.requested_rows(store.stored_vertices(spark, root), wanted, VERTEX),
+        store.requested_rows(store.stored_edges(spark, root), wanted, EDGE),
+    )
     visible = gr.visible_to(found, tokens)
     return visible.select(
         "kind", "graph_name", "row_key", "from_key", "to_key", "label", "visibility", "properties"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -22,8 +21,6 @@ from veilgraph.session import stored, work_dir
 from veilgraph.sinks import store as store_sink
 from veilgraph.sources import store
 
-log = logging.getLogger(__name__)
-
 
 def load_and_count_job(spark: SparkSession, root: str, graph: str = "main", user: str = "svc_indexer") -> DataFrame:
     """How many vertices (added ends included) and edges a reader sees in a graph."""
@@ -52,15 +49,14 @@ def stamped(g: Graph) -> Graph:
     return transform.set_edge_property(g, "age", make_value("int", long_value=3333))
 
 
-def transform_inspect_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+def transform_inspect_job(spark: SparkSession, root: str, n: int = 20, counts: str | None = None) -> DataFrame:
     """Stamp a property on every vertex and edge; show twenty of each.
 
-    The counts of the stamped graph are logged; the returned rows are the
-    ``n`` smallest vertex ids and row keys with their stamped props.
+    The returned rows are the ``n`` smallest vertex ids and row keys with their stamped
+    props. The numbers of vertices and edges are written to ``counts`` as a table of one row.
     """
     g = stamped(reader_graph(spark, root))
-    counts = structure.graph_counts(g).first()
-    log.info("stamped graph: %s vertices, %s edges", counts["vertices"], counts["edges"])
+    structure.graph_counts(g).write.parquet(counts or work_dir(spark, "counts"))
     v = transform.preview(g.vertices.select("id", "props"), "id", n).select(
         F.lit("vertex").alias("kind"), F.col("id").cast("string").alias("ref"), "props"
     )

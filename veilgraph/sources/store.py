@@ -135,6 +135,16 @@ def scan_edges(stored: DataFrame, graph: str | None = "main", columns=EDGE_COLUM
     return current.drop("graph_name")
 
 
+def requested_rows(stored: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
+    """All stored versions of the elements of ``kind`` that ``requests`` names.
+
+    ``requests`` has ``kind``, ``row_key`` and perhaps ``graph_name``. Filtering comes before
+    the current version is picked, so other elements are never shuffled when the requests are few.
+    """
+    keys = [c for c in ("graph_name", "row_key") if c in requests.columns]
+    return stored.join(requests.where(F.col("kind") == F.lit(kind)).select(*keys).distinct(), keys, "left_semi")
+
+
 def current_elements(
     vertices: DataFrame, edges: DataFrame, graph: str | None = None
 ) -> DataFrame:

@@ -1,21 +1,21 @@
 """Keeping the index and visible counts current from element writes read as streams.
 
-Both element tables are read with Structured Streaming. A streaming aggregate
-on ``(kind, graph_name, row_key)`` keeps the newest stored version of every
-element in the state store (``max_by`` on ``written_at``), so a late older
-version never replaces a newer one and a repeated write changes nothing. In
-update mode each micro-batch emits the elements it touched with their newest
-version, and ``foreachBatch`` writes a *delta* for them into its own epoch
-folder: their index rows, or a marker when the newest version is hidden.
-
-Readers merge on read: for every element the rows of its highest epoch win.
-A micro-batch only writes what it touched, so the cost follows the change rate,
-not the index size. A restart from the checkpoint replays at most the last
-uncommitted epoch, whose folder is overwritten, so nothing is counted twice.
+Both element tables are read with Structured Streaming. Each micro-batch writes a
+*delta* for its writes into its own epoch folder: one row for each write, with
+``written_at`` and what is to be known of the element, or null if its label hides it.
+The stream keeps no state, so nothing grows in it, however many elements there are.
+
+Readers merge on read: of all writes of an element, the newest counts. So a late
+older write never replaces a newer one, and a repeated write changes nothing. A restart from
+the checkpoint replays at most the last uncommitted epoch, whose writes then merely repeat.
+:func:`compact` merges the deltas so far, so that later reads only merge what came after.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from veilgraph.functions.visibility import allowed_properties_sql, label_allowed
 from veilgraph.plans.reads import user_tokens
 from veilgraph.schema import EDGE, INDEX_COLUMNS, STORED_EDGE, STORED_VERTEX, VERTEX
 from veilgraph.session import work_dir
-from veilgraph.sinks.index import index_rows
+from veilgraph.sinks.index import element_documents
 from veilgraph.sources.store import EDGE_TABLE, VERTEX_TABLE, table_path
 
 ENVELOPE = ["from_key", "to_key", "label", "visibility", "properties"]
@@ -70,50 +70,60 @@ def element_stream(spark: SparkSession, root: str, graph: str | None = "main") -
     return both if graph is None else both.where(F.col("graph_name") == F.lit(graph))
 
 
-def newest_versions(writes: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest stored version of every element so far."""
-    return writes.groupBy("kind", "graph_name", "row_key").agg(
-        *[F.max_by(c, F.col("written_at")).alias(c) for c in ENVELOPE],
-        F.max("written_at").alias("written_at"),
-    )
-
+def _run(spark: SparkSession, root: str, graph: str, out: str, content: Callable[[DataFrame], DataFrame]) -> None:
+    """Consume all available writes. ``content`` turns them into ``kind, row_key, written_at, content``."""
 
-def _run(updates: DataFrame, out: str, write_delta, trigger_once: bool = True) -> None:
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        write_delta(batch).write.mode("overwrite").parquet(f"{out}/deltas/epoch={epoch}")
+        # An epoch that runs again adds its rows again, which changes nothing when they are merged.
+        content(batch).write.mode("append").parquet(f"{out}/deltas/epoch={epoch}")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(each_batch).option(
-        "checkpointLocation", f"{out}/_checkpoint"
-    )
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    query = writer.start()
-    query.awaitTermination()
+    writer = element_stream(spark, root, graph).writeStream.foreachBatch(each_batch)
+    writer.option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def merged(spark: SparkSession, out: str, keys=("kind", "row_key")) -> DataFrame:
-    """Merge the deltas on read: per element, the rows of its highest epoch."""
+def _compacted(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """Last epoch and path of the newest complete compaction under ``out``, if there is one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    complete = hadoop.Path(f"{out}/compacted/*/_SUCCESS")
+    found = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(complete)
+    paths = [f.getPath().getParent() for f in found or []]
+    return max(((int(p.getName().split("-")[0]), p.toString()) for p in paths), default=None)
+
+
+def merged(spark: SparkSession, out: str) -> DataFrame:
+    """``kind, row_key, written_at, content`` of the newest write of each element."""
     deltas = spark.read.parquet(f"{out}/deltas")
-    latest = deltas.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
-    return deltas.join(latest, [*keys, "epoch"], "left_semi")
+    if earlier := _compacted(spark, out):
+        epoch, path = earlier
+        deltas = deltas.where(F.col("epoch") > epoch).drop("epoch").unionByName(spark.read.parquet(path))
+    return deltas.groupBy("kind", "row_key").agg(F.max("written_at").alias("written_at"), F.max_by("content", "written_at").alias("content"))
+
+
+def compact(spark: SparkSession, out: str) -> None:
+    """Write the merged state of all epochs so far, for later reads to start from.
+
+    Run it between runs of the stream. Hidden elements stay in it, as a late older
+    write must not bring them back. Nothing is removed.
+    """
+    last = spark.read.parquet(f"{out}/deltas").agg(F.max("epoch")).first()[0]
+    merged(spark, out).write.parquet(f"{out}/compacted/{last}-{uuid.uuid4().hex}")
 
 
 def run_index_stream(spark: SparkSession, root: str, out: str, graph: str = "main", user: str = "svc_indexer") -> None:
-    """Consume all available element writes and upsert index deltas under ``out``."""
+    """Consume all available element writes and write their index rows as deltas under ``out``."""
     held = tokens_sql(user_tokens(spark, root, user))
-    updates = newest_versions(element_stream(spark, root, graph))
 
-    def delta(batch: DataFrame) -> DataFrame:
-        allowed = F.expr(label_allowed_sql("visibility", held))
-        checked = batch.withColumn("present", allowed).withColumn(
-            "properties", F.when(F.col("present"), F.expr(allowed_properties_sql("properties", held)))
-        )
-        rows = index_rows(checked.where("present")).withColumn("present", F.lit(True))
-        gone = checked.where(~F.col("present")).select(
-            "kind", "row_key", *[F.lit(None).cast("string").alias(c) for c in INDEX_COLUMNS[2:]], "present"
-        )
-        return rows.select(*INDEX_COLUMNS, "present").unionByName(gone)
+    def documents(batch: DataFrame) -> DataFrame:
+        visible = batch.withColumn("properties", F.expr(allowed_properties_sql("properties", held)))
+        rows = element_documents(visible, "written_at", F.expr(label_allowed_sql("visibility", held)).alias("present"))
+        return rows.select("kind", "row_key", "written_at", F.when(F.col("present"), F.col("docs")).alias("content"))
+
+    _run(spark, root, graph, out, documents)
 
-    _run(updates, out, delta)
+
+def read_index(spark: SparkSession, out: str) -> DataFrame:
+    """The index as of all writes consumed under ``out``."""
+    return merged(spark, out).where("content IS NOT NULL").select(F.inline("content")).select(*INDEX_COLUMNS)
 
 
 def incremental_index_stream(
@@ -127,18 +137,14 @@ def incremental_index_stream(
     out = out or work_dir(spark, "index-stream")
     run_index_stream(spark, root, out, graph, user)
     run_index_stream(spark, root, out, graph, user)
-    return merged(spark, out).where("present").select(*INDEX_COLUMNS)
+    return read_index(spark, out)
 
 
 def run_visible_counts(spark: SparkSession, root: str, out: str, graph: str = "main", user: str = "user_001") -> None:
-    """Consume all available writes, recording per touched element whether it is visible."""
+    """Consume all available writes, recording for each whether its label is allowed."""
     held = tokens_sql(user_tokens(spark, root, user))
-    updates = newest_versions(element_stream(spark, root, graph))
-
-    def delta(batch: DataFrame) -> DataFrame:
-        return batch.select("kind", "row_key", F.expr(label_allowed_sql("visibility", held)).alias("visible"))
-
-    _run(updates, out, delta)
+    allowed = F.expr(label_allowed_sql("visibility", held)).alias("content")
+    _run(spark, root, graph, out, lambda batch: batch.select("kind", "row_key", "written_at", allowed))
 
 
 def stream_visible_counts(
@@ -149,4 +155,4 @@ def stream_visible_counts(
     out = out or work_dir(spark, "visible-stream")
     run_visible_counts(spark, root, out, graph, user)
     run_visible_counts(spark, root, out, graph, user)
-    return merged(spark, out).groupBy("kind").agg(F.count_if("visible").alias("visible"))
+    return merged(spark, out).groupBy("kind").agg(F.count_if("content").alias("visible"))
