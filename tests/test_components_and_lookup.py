@@ -12,11 +12,12 @@ from veilgraph.plans import index_jobs
 from veilgraph.session import work_dir
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("one_task_edges", [1_000_000, 0])
+def test_components_of_chains_stars_and_loops(spark, one_task_edges):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(200, 260)]
     edges = spark.createDataFrame([*chain, *star, (9, 9), (3, 139), (3, 139), (None, 4)], "a long, b long")
-    found = {r.id: r.component for r in connected_components(edges).collect()}
+    found = {r.id: r.component for r in connected_components(edges, one_task_edges).collect()}
     assert found == {**{i: 3 for i in range(100, 141)}, **{i: 7 for i in range(200, 260)}}
 
 

@@ -9,28 +9,36 @@ from veilgraph.operators.frequent_keys import join_by_frequency
 from veilgraph.session import stored
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+ONE_TASK_EDGES = 2_000_000  # so many pairs of ids may meet in one task
+
+
+def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
     """``id`` and ``component`` (its smallest id) of every vertex that has an edge to another.
 
     ``edges`` has two columns of ids, in any direction; repeated edges, self-loops
     and nulls do no harm. Each round links the greater neighbours of a vertex to
     its smallest one, then the smaller ones. Vertices with many edges are reduced
-    before the shuffle and joined to their smallest neighbour in many tasks, and the number of rounds grows with the logarithm of the
+    before the shuffle and, in graphs of more than ``one_task_edges`` edges, joined to their smallest
+    neighbour in many tasks. The number of rounds grows with the logarithm of the
     longest path. Every round is written out, so the plan stays short.
     """
     a, b = edges.columns
     links = stored(
         edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(f"`{a}` <> `{b}`").distinct(), "links"
     )
-    state = None
+    state, size = None, links.count()
+
+    def join(rows: DataFrame, least: DataFrame) -> DataFrame:
+        return join_by_frequency(rows, least, "u", "n") if size > one_task_edges else rows.join(least, "u")
+
     while True:
         both = links.select("u", "v").union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count_if(F.col("v") > F.col("u")).alias("n"))
-        greater = join_by_frequency(both.filter("v > u"), least.filter("n > 0"), "u", "n").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        greater = join(both.filter("v > u"), least.filter("n > 0")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = greater.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
-        smaller = join_by_frequency(greater, least, "u", "n").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
+        smaller = join(greater, least).select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         links = stored(smaller.union(least.select("u", "m")).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == state:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        state = now
+        state, size = now, now[0]
