@@ -181,16 +181,16 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     own = stored(texts.join(rows, ["doc_id", "text_hash"]).select("id", "text").dropDuplicates(["id"]), "texts")
     sketches = own.select("id", _sketched(F.col("text"), words).alias("sketch"))
     signatures = stored(sets.join(posted, "id", "left_semi").select("id", "n", "signature").join(sketches, "id"), "signatures")
-    links = stored(texts.sparkSession.createDataFrame([], "a bigint, b bigint"), "links")
+    links = texts.sparkSession.createDataFrame([], "a bigint, b bigint")
     for turn in count():
         leader = F.min(F.struct(F.xxhash64("id", "value", F.lit(turn)).alias("order"), "id", "component")).alias("leader")
         met = members.join(members.groupBy("value").agg(leader), "value").filter("component <> leader.component")
         leaders = F.slice(F.collect_set("leader.id"), 1, LEADERS)  # a set has few values
         pairs = met.groupBy("id").agg(leaders.alias("leaders")).select(F.explode("leaders").alias("a"), F.col("id").alias("b"))
         found = stored(_confirmed(_agreeing(pairs, signatures, percent), own, words, percent), "links")
-        links = stored(links.union(found), "links")
+        links = connected_components(links.union(found))  # one link for each set that has any
         compared = members.agg(F.count_distinct("id")).first()[0]
-        members = stored(_still_open(members.select("value", "id"), connected_components(links)), "postings")
+        members = stored(_still_open(members.select("value", "id"), links), "postings")
         if members.isEmpty():
             return links
         if found.count() < LEAST_LINKED * compared:
