@@ -104,6 +104,11 @@ def as_double(value: Column) -> Column:
     return F.when(value["value_type"] == F.lit("double"), value["double_value"])
 
 
+def as_timestamp(value: Column) -> Column:
+    """The time held by a value struct of type ``timestamp``, else null."""
+    return F.when(value["value_type"] == F.lit("timestamp"), value["timestamp_value"])
+
+
 def as_number(value: Column) -> Column:
     """A numeric reading of a value: long and int as double, a double as is, and a
     string that is a decimal number after trimming spaces as that number."""

@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veilgraph.functions.properties import as_double, as_long, as_number, as_string, make_value
+from veilgraph.functions.properties import as_double, as_long, as_number, as_string, as_timestamp, make_value
 from veilgraph.functions.text import display_text
 from veilgraph.graph import Graph, Values, load_graph
 from veilgraph.operators import pagerank as pr
-from veilgraph.operators import components, paths, structure, transform
+from veilgraph.operators import components, paths, spread, structure, transform, triangles
 from veilgraph.operators.neighbourhood import neighbourhood
 from veilgraph.operators.pregel import pregel as run_pregel
 from veilgraph.plans.reads import user_tokens
@@ -33,6 +33,7 @@ KIND = {"kind": ("kind", as_string)}
 AGE = {"age": ("age", as_long)}
 PRICE = {"price": ("price", as_double)}
 WEIGHT = {"weight": ("weight", as_number)}
+SINCE = {"since": ("since", as_timestamp)}
 
 
 def reader_graph(
@@ -58,6 +59,25 @@ def connected_components(spark: SparkSession, root: str, graph: str = "main", us
     return g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def triangle_counts(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
+    """How closely knit each vertex's surrounding is: its neighbours, its triangles, and the
+    share of its pairs of neighbours that are joined (``clustering``, null below two neighbours)."""
+    g = reader_graph(spark, root, graph, user)
+    found = triangles.triangle_counts(g.edges.select("src", "dst"))
+    none = F.lit(0).cast("long")
+    counts = g.vertices.select("id").join(found, "id", "left").select(
+        "id", F.coalesce("neighbours", none).alias("neighbours"), F.coalesce("triangles", none).alias("triangles")
+    )
+    pairs = F.col("neighbours").cast("double") * (F.col("neighbours") - 1) / 2
+    return counts.withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs))
+
+
+def trace_spread(spark: SparkSession, root: str, start: int = HUB, since: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """Where something that started at one vertex could have got to, passing along each edge at its time ``since``."""
+    g = reader_graph(spark, root, edge_values=SINCE)
+    return spread.trace_spread(g, start, F.lit(since).cast("timestamp"), "since")
+
+
 def map_edges(spark: SparkSession, root: str) -> DataFrame:
     """Each edge's ``weight`` property as a numeric weight (null if not numeric)."""
     return reader_graph(spark, root, edge_values=WEIGHT).edges.select("row_key", "src", "dst", "weight")
