@@ -8,10 +8,10 @@ import os
 
 import duckdb
 
-from veilgraph.plans import analytics, index_jobs, reads, reports, store_jobs
+from veilgraph.plans import access, analytics, index_jobs, reads, reports, store_jobs
 
 TABLES = ("graph_vertices", "graph_edges", "user_grants", "reindex_keys")
-PLAN_MODULES = (reads, analytics, index_jobs, store_jobs, reports)
+PLAN_MODULES = (reads, analytics, index_jobs, store_jobs, reports, access)
 
 
 def data_dir(scale: str) -> str:

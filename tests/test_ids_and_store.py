@@ -4,7 +4,7 @@ import pytest
 
 from veilgraph.graph import Graph
 from veilgraph.operators.ids import dense_ranks, parse_key
-from veilgraph.plans import reports, store_jobs
+from veilgraph.plans import access, reports, store_jobs
 from veilgraph.schema import PROPERTY
 from veilgraph.sinks.store import stored_vertices_of
 
@@ -62,6 +62,6 @@ def test_saved_ids_keep_their_label(spark):
 
 def test_every_reader_is_counted_in_an_empty_graph(spark):
     root = helpers.data_dir("sf0.001")
-    counts = reports.user_visible_counts(spark, root, graph="no such graph").collect()
+    counts = access.user_visible_counts(spark, root, graph="no such graph").collect()
     assert len(counts) == reports.readers(spark, root).count() > 0
     assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in counts)

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilgraph.functions.properties import sorted_values_sql
 from veilgraph.functions.text import normalised_label
-from veilgraph.functions.visibility import denied_properties_sql, fresh_name, label_allowed, label_allowed_sql, label_malformed
+from veilgraph.functions.visibility import denied_properties_sql, label_allowed, label_malformed
 from veilgraph.operators.ids import parse_key
 from veilgraph.plans.reads import user_tokens, visible_edges_of
 from veilgraph.schema import EDGE, IN_ID_PROPERTY, OUT_ID_PROPERTY, VERTEX, VERTEX_ID_PROPERTY
@@ -281,121 +280,3 @@ def label_access_matrix(spark: SparkSession, root: str) -> DataFrame:
     # are aggregated sets.
     pairs = readers(spark, root, ("nobody",)).crossJoin(labels)
     return pairs.select("user_name", "label", label_allowed("label", "auths").alias("allowed"), "elements")
-
-
-def _ordered_sql(properties: str, name: str, keep_ids: bool) -> str:
-    """SQL: values of one name in fold order, reduced to ``visibility, value_type``
-    (plus the integer value ``l`` when ``keep_ids``).
-
-    The last allowed entry is the one a fold keeps, so these arrays, which carry
-    no other values, decide visibility and id presence for any reader.
-    """
-    ordered = sorted_values_sql(properties, name)
-    x = fresh_name("x")
-    extra = f", {x}.long_value AS l" if keep_ids else ""
-    return f"transform({ordered}, {x} -> struct({x}.visibility AS visibility, {x}.value_type AS value_type{extra}))"
-
-
-def _last_allowed_sql(values: str, tokens: str) -> str:
-    """SQL: index of the last allowed entry (the folded one), or -1."""
-    acc, x, r = fresh_name("acc"), fresh_name("x"), fresh_name("r")
-    return (
-        f"aggregate({values}, named_struct('i', 0, 'last', -1), ({acc}, {x}) -> named_struct('i', {acc}.i + 1, "
-        f"'last', CASE WHEN {label_allowed_sql(f'{x}.visibility', tokens)} THEN {acc}.i ELSE {acc}.last END), "
-        f"{r} -> {r}.last)"
-    )
-
-
-def _integer_at_sql(values: str, index: str) -> str:
-    return f"(({index}) >= 0 AND coalesce(get({values}, {index}).value_type IN ('long', 'int'), false))"
-
-
-def user_visible_counts(spark: SparkSession, root: str, graph: str = "main") -> DataFrame:
-    """Per reader: visible current vertices and edges of the graph, and the vertex
-    and edge counts of the graph that reader builds.
-
-    Instead of building one graph per reader, every element is reduced to a
-    signature that decides its fate for any token set (its label, and for the
-    id properties the labels and types in fold order). Signatures are few, so
-    they are counted once and evaluated for each reader. For graph vertices,
-    each id collects the distinct signatures under which it appears (as a
-    vertex or as an edge end), and ids are counted per set of signatures.
-    Reader-by-signature pairs are the evaluation itself; both sides are small
-    aggregated sets.
-    """
-    sv, se = store.stored_vertices(spark, root), store.stored_edges(spark, root)
-    v = store.scan_vertices(sv, graph, ["row_key", "visibility", "properties", "written_at"])
-    e = store.scan_edges(se, graph, ["row_key", "visibility", "properties", "written_at"])
-    people = readers(spark, root)
-
-    own = v.select(F.lit(VERTEX).alias("kind"), "visibility").unionByName(e.select(F.lit(EDGE).alias("kind"), "visibility"))
-    own_counts = own.groupBy("kind", "visibility").agg(F.count(F.lit(1)).alias("n"))
-    own_per_user = people.crossJoin(own_counts).select(
-        "user_name", "kind", F.when(label_allowed("visibility", "auths"), F.col("n")).otherwise(0).alias("n")
-    ).groupBy("user_name").agg(
-        F.sum(F.when(F.col("kind") == VERTEX, F.col("n")).otherwise(0)).alias("vertices"),
-        F.sum(F.when(F.col("kind") == EDGE, F.col("n")).otherwise(0)).alias("edges"),
-    )
-
-    # Graph edges: an edge is in a reader's graph when its label is allowed and
-    # both folded end ids are integers.
-    e_sig = e.select(
-        "visibility",
-        F.expr(_ordered_sql("properties", OUT_ID_PROPERTY, False)).alias("outs"),
-        F.expr(_ordered_sql("properties", IN_ID_PROPERTY, False)).alias("ins"),
-    )
-    e_counts = e_sig.groupBy("visibility", "outs", "ins").agg(F.count(F.lit(1)).alias("n"))
-    edge_ok = (
-        f"{label_allowed_sql('visibility', 'auths')} "
-        f"AND {_integer_at_sql('outs', _last_allowed_sql('outs', 'auths'))} "
-        f"AND {_integer_at_sql('ins', _last_allowed_sql('ins', 'auths'))}"
-    )
-    edges_per_user = people.crossJoin(e_counts).groupBy("user_name").agg(
-        F.sum(F.when(F.expr(edge_ok), F.col("n")).otherwise(0)).alias("graph_edges")
-    )
-
-    # Graph vertices: a condition says under which tokens an id appears: the
-    # element label, the fold-ordered id values, the position of this id among
-    # them and, for an edge end, the other end's values (both must be integers).
-    slim = "array<struct<visibility:string,value_type:string>>"
-
-    def appearances(df: DataFrame, mine: str, other: str | None) -> DataFrame:
-        x, i, y = fresh_name("x"), fresh_name("i"), fresh_name("y")
-        other_sql = _ordered_sql("properties", other, False) if other else f"CAST(NULL AS {slim})"
-        staged = df.select(
-            "visibility",
-            F.expr(_ordered_sql("properties", mine, True)).alias("mine"),
-            F.expr(other_sql).alias("other"),
-        )
-        conds = (
-            f"transform(mine, ({x}, {i}) -> named_struct('id', {x}.l, 'cond', named_struct("
-            f"'label', visibility, "
-            f"'vals', transform(mine, {y} -> named_struct('visibility', {y}.visibility, 'value_type', {y}.value_type)), "
-            f"'position', {i}, 'other', other)))"
-        )
-        return staged.select(F.explode(F.expr(conds)).alias("c")).select("c.id", "c.cond")
-
-    found = (
-        appearances(v, VERTEX_ID_PROPERTY, None)
-        .unionByName(appearances(e, OUT_ID_PROPERTY, IN_ID_PROPERTY))
-        .unionByName(appearances(e, IN_ID_PROPERTY, OUT_ID_PROPERTY))
-        .where(F.col("id").isNotNull())
-    )
-    per_id = found.groupBy("id").agg(F.array_sort(F.collect_set("cond")).alias("conds"))
-    id_counts = per_id.groupBy("conds").agg(F.count(F.lit(1)).alias("n"))
-    c = fresh_name("c")
-    holds = (
-        f"exists(conds, {c} -> {label_allowed_sql(f'{c}.label', 'auths')} "
-        f"AND {_last_allowed_sql(f'{c}.vals', 'auths')} = {c}.position "
-        f"AND {_integer_at_sql(f'{c}.vals', f'{c}.position')} "
-        f"AND ({c}.other IS NULL OR {_integer_at_sql(f'{c}.other', _last_allowed_sql(f'{c}.other', 'auths'))}))"
-    )
-    vertices_per_user = people.crossJoin(id_counts).groupBy("user_name").agg(
-        F.sum(F.when(F.expr(holds), F.col("n")).otherwise(0)).alias("graph_vertices")
-    )
-    # A graph without vertices or edges still gives every reader a row.
-    out = people.select("user_name")
-    for counts in (own_per_user, edges_per_user, vertices_per_user):
-        out = out.join(counts, "user_name", "left")
-    names = ("vertices", "edges", "graph_vertices", "graph_edges")
-    return out.select("user_name", *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names))
