@@ -2,10 +2,10 @@
 
 A byte-level tokenizer cuts a text at white space before it merges anything, so
 the tokens of a text are the sum over such chunks, and chunks repeat a lot. A
-first pass finds the frequent ones; each task keeps only those that make up a
-noticeable share of its own text, so chunks themselves are never shuffled. Their
-lengths go to all workers as one small table. Other chunks are encoded when met
-and kept in a cache of bounded size in the worker.
+sample of a few thousand texts tells the frequent ones, and their lengths go to all
+workers as one small table. Other chunks are encoded when met and kept in a cache of
+bounded size in the worker. No chunk is shuffled, and the counts do not depend on
+the sample: it only decides what is encoded beforehand.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FREQUENT_CHUNKS = 50_000
-CHUNKS_PER_TASK = 5_000
+SAMPLED_TEXTS = 5_000
 COUNTED_AT_ONCE = 200_000
 CACHED_CHUNKS = 300_000
 LONGEST_CHUNK = 64
@@ -69,22 +69,20 @@ def chunk_lengths(path: str) -> ChunkLengths:
 
 
 def frequent_chunks(texts: DataFrame) -> list[str]:
-    """The most frequent chunks of all texts, at most FREQUENT_CHUNKS."""
+    """The most frequent chunks of about SAMPLED_TEXTS whole texts, at most FREQUENT_CHUNKS."""
 
-    def heavy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def most_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                counts.update(CHUNK.findall(text.as_py() or ""))
+                counts.update(c for c in CHUNK.findall(text.as_py() or "") if len(c) <= LONGEST_CHUNK)
                 if len(counts) > COUNTED_AT_ONCE:  # what is rare so far starts again
                     counts = Counter(dict(counts.most_common(COUNTED_AT_ONCE // 4)))
-        top = [(c, n) for c, n in counts.most_common(CHUNKS_PER_TASK) if len(c) <= LONGEST_CHUNK]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([c for c, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["chunk", "n"]
-        )
+        yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in counts.most_common(FREQUENT_CHUNKS)], pa.string())], names=["chunk"])
 
-    found = texts.mapInArrow(heavy, "chunk string, n bigint").groupBy("chunk").agg(F.sum("n").alias("n"))
-    return [row.chunk for row in found.orderBy(F.desc("n"), "chunk").limit(FREQUENT_CHUNKS).collect()]
+    share = min(1.0, SAMPLED_TEXTS / max(texts.count(), 1))
+    sample = texts.sample(share, seed=1).repartition(1)  # one task, as the sample is small at every size
+    return [row.chunk for row in sample.mapInArrow(most_common, "chunk string").collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
