@@ -16,7 +16,8 @@ from veilgraph.functions.properties import as_double, as_long, as_number, as_str
 from veilgraph.functions.text import display_text
 from veilgraph.graph import Graph, Values, load_graph
 from veilgraph.operators import pagerank as pr
-from veilgraph.operators import components, paths, spread, structure, transform, triangles
+from veilgraph.operators import components, cycles, paths, spread, structure, transform, triangles
+from veilgraph.operators.frequent_keys import join_small
 from veilgraph.operators.neighbourhood import neighbourhood
 from veilgraph.operators.pregel import pregel as run_pregel
 from veilgraph.plans.reads import user_tokens
@@ -59,6 +60,17 @@ def connected_components(spark: SparkSession, root: str, graph: str = "main", us
     return g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def strong_components(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
+    """Circular structures: every graph vertex with the smallest id that it reaches and that reaches it,
+    and how many vertices share that id."""
+    g = reader_graph(spark, root, graph, user)
+    found = cycles.strong_components(g.edges.select("src", "dst"))
+    members = g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    members = stored(members, "members")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return join_small(members, sizes, "component").select("id", "component", "size")
+
+
 def triangle_counts(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
     """How closely knit each vertex's surrounding is: its neighbours, its triangles, and the
     share of its pairs of neighbours that are joined (``clustering``, null below two neighbours)."""
