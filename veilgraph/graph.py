@@ -92,7 +92,9 @@ def _with_values(df: DataFrame, values: Values, keep: list[str]) -> DataFrame:
     return structs.select(*keep, "properties", *[read(F.col(f"__{c}")).alias(c) for c, (_, read) in values.items()])
 
 
-def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str, values: Values | None = None) -> DataFrame:
+def load_vertices(
+    stored: DataFrame, graph: str | None, tokens: Iterable[str] | str, values: Values | None = None, partitions: int | None = None
+) -> DataFrame:
     """Current vertices of a named graph visible under ``tokens``, with ids.
 
     Columns: row_key, visibility, id (null when the folded ``__LongId`` is missing
@@ -100,7 +102,8 @@ def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] |
     the fold are computed per stored row before the current version is picked,
     so the version shuffle moves narrow values; denied rows carry no properties.
     ``values`` adds columns read from single properties in the same way. A caller that
-    uses them instead of ``props`` keeps property maps out of the shuffle.
+    uses them instead of ``props`` keeps property maps out of the shuffle. The result is
+    partitioned by row key, over ``partitions`` tasks if given.
     """
     held = tokens_sql(tokens)
     rows = store.graph_rows(stored, graph)
@@ -109,19 +112,21 @@ def load_vertices(stored: DataFrame, graph: str | None, tokens: Iterable[str] |
     typed = _with_values(staged, {"id": (VERTEX_ID_PROPERTY, as_long), **(values or {})}, keep)
     folded = with_folded(typed, "properties")
     current = store.current_versions(
-        folded, ["visibility", "allowed", "id", *(values or {}), "properties", "props", "written_at"]
+        folded, ["visibility", "allowed", "id", *(values or {}), "properties", "props", "written_at"],
+        store.element_keys(graph), partitions=partitions,
     )
-    out = current.where(F.col("allowed")).drop("allowed", "written_at")
-    return out if graph is None else out.drop("graph_name")
+    return current.where(F.col("allowed")).drop("allowed", "written_at")
 
 
-def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str, values: Values | None = None) -> DataFrame:
+def load_edges(
+    stored: DataFrame, graph: str | None, tokens: Iterable[str] | str, values: Values | None = None, partitions: int | None = None
+) -> DataFrame:
     """Current edges of a named graph visible under ``tokens``, with end ids.
 
     Columns: row_key, from_key, to_key, label, visibility, src, dst (null when the
     folded ``__OUTLongId``/``__INLongId`` is missing or not an integer),
     properties (allowed only) and props (folded). An edge is judged by its own
-    label only. ``values`` adds columns as in :func:`load_vertices`.
+    label only. ``values`` and ``partitions`` are as in :func:`load_vertices`.
     """
     held = tokens_sql(tokens)
     rows = store.graph_rows(stored, graph)
@@ -134,9 +139,9 @@ def load_edges(stored: DataFrame, graph: str | None, tokens: Iterable[str] | str
     current = store.current_versions(
         folded,
         ["from_key", "to_key", "label", "visibility", "allowed", "src", "dst", *(values or {}), "properties", "props", "written_at"],
+        store.element_keys(graph), partitions=partitions,
     )
-    out = current.where(F.col("allowed")).drop("allowed", "written_at")
-    return out if graph is None else out.drop("graph_name")
+    return current.where(F.col("allowed")).drop("allowed", "written_at")
 
 
 def build_graph(

@@ -6,11 +6,12 @@ version of an element; an element may be saved many times, rows may repeat
 verbatim and may sit in any order. The *current* version of an element is its
 row with the greatest ``written_at``.
 
-Current versions are found with one hash aggregate on ``(graph_name, row_key)``
-using ``max_by``. The aggregate combines map-side before the shuffle, so a row
-key saved a huge number of times never lands whole on one task, and callers
-narrow the row to the columns they need *before* this step so wide values (long
-notes) are only shuffled when asked for.
+Current versions are found with one aggregate on the row key using ``max_by``.
+Rows are dealt over tasks by key first and then aggregated in place: most elements
+are saved once, so combining whole rows before the shuffle would sort a large part of
+the table in each reading task for nothing. Callers narrow the row to the columns
+they need *before* this step, so wide values (long notes) are only shuffled when
+asked for. Only if all columns have a fixed width are rows combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veilgraph.schema import EDGE, GRANTS, REINDEX_KEYS, STORED_EDGE, STORED_VERTEX, VERTEX
 
@@ -32,6 +34,9 @@ VERTEX_COLUMNS = ("row_key", "visibility", "properties", "written_at")
 EDGE_COLUMNS = ("row_key", "from_key", "to_key", "label", "visibility", "properties", "written_at")
 
 
+FIXED_WIDTH = (T.BooleanType, T.IntegerType, T.LongType, T.DoubleType, T.TimestampType)
+
+
 def table_path(root: str, table: str) -> str:
     """Path of one store table under ``root`` (a ``.parquet`` file or folder)."""
     return os.path.join(root, f"{table}.parquet")
@@ -78,12 +83,14 @@ def current_versions(
     columns: Sequence[str | Column],
     keys: Sequence[str] = ("graph_name", "row_key"),
     order: str = "written_at",
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the given columns of the row with the greatest ``order``.
 
     Rows equal in keys and ``order`` are verbatim copies, so which one wins does
     not matter. ``columns`` are names or aliased expressions over the stored
-    row; computing narrow values here keeps the shuffle small.
+    row; computing narrow values here keeps the shuffle small. The result is
+    partitioned by ``keys``, over ``partitions`` tasks if given.
     """
     # One max_by per column rather than one over a struct: Catalyst drops the
     # aggregates whose output nobody reads, so unused wide columns are never
@@ -98,6 +105,11 @@ def current_versions(
         else:
             agg = F.max_by(expr, F.col(order))
             aggs.append(agg.alias(c) if isinstance(c, str) else agg)
+    fixed = all(isinstance(f.dataType, FIXED_WIDTH) for f in stored.select(*columns).schema if f.name not in keys)
+    if partitions:
+        stored = stored.repartition(partitions, *keys)
+    elif not fixed:
+        stored = stored.repartition(*keys)
     latest = stored.groupBy(*keys).agg(*aggs)
     wanted = [c for c in columns if isinstance(c, str)]
     if wanted and all(isinstance(c, str) for c in columns):
@@ -105,6 +117,11 @@ def current_versions(
     return latest
 
 
+def element_keys(graph: str | None) -> tuple[str, ...]:
+    """What tells elements apart in one named graph, or in all graphs when ``graph`` is None."""
+    return ("graph_name", "row_key") if graph is None else ("row_key",)
+
+
 def graph_rows(stored: DataFrame, graph: str | None) -> DataFrame:
     """Rows of one named graph (exact match), or all graphs when ``graph`` is None."""
     if graph is None:
@@ -118,10 +135,7 @@ def scan_vertices(stored: DataFrame, graph: str | None = "main", columns=VERTEX_
     No visibility is applied. With ``graph=None`` all graphs are read and
     ``graph_name`` is kept.
     """
-    current = current_versions(graph_rows(stored, graph), list(columns))
-    if graph is None:
-        return current
-    return current.drop("graph_name")
+    return current_versions(graph_rows(stored, graph), list(columns), element_keys(graph))
 
 
 def scan_edges(stored: DataFrame, graph: str | None = "main", columns=EDGE_COLUMNS) -> DataFrame:
@@ -129,10 +143,7 @@ def scan_edges(stored: DataFrame, graph: str | None = "main", columns=EDGE_COLUM
 
     Ends are not checked against vertices, so edges to missing vertices stay.
     """
-    current = current_versions(graph_rows(stored, graph), list(columns))
-    if graph is None:
-        return current
-    return current.drop("graph_name")
+    return current_versions(graph_rows(stored, graph), list(columns), element_keys(graph))
 
 
 def requested_rows(stored: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
