@@ -48,3 +48,10 @@ def test_archive_job(spark, scale):
     assert not found & {(r["kind"], r.row_key) for r in ix.read_index_table(spark, index).select("kind", "row_key").distinct().collect()}
     again = [store.scan_vertices(store.stored_vertices(spark, target)), store.scan_edges(store.stored_edges(spark, target))]
     assert archive.stale_elements(*again, CUTOFF).isEmpty()
+
+
+def test_only_keys_ends_and_times_are_kept_aside(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(archive, "stored", lambda df, name: kept.append(df.columns) or df)
+    archive.archive_stale_job(spark, data_dir("sf0.001"))
+    assert kept and not any("properties" in columns for columns in kept)

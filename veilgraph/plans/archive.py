@@ -43,18 +43,23 @@ def archive_stale_job(
     The store at ``target_root`` gets the current elements: archived ones as the graph ``archive``, the others under the
     graph's own name. The ``index`` table (by default a new one of the graph) is written to ``index_out`` without
     the archived elements. Labels hide nothing from this job. A second run on the new store archives nothing.
+
+    What is archived is found from keys, ends and times alone. Whole elements are read once, to be written.
     """
+    if archive == graph:
+        raise store_sink.GraphExistsError(f"a graph can't be its own archive: {graph!r}")
     target_root = target_root or work_dir(spark, "store")
-    current = {
-        VERTEX: stored(store.scan_vertices(store.stored_vertices(spark, root), graph), "vertices"),
-        EDGE: stored(store.scan_edges(store.stored_edges(spark, root), graph), "edges"),
-    }
-    found = stored(stale_elements(current[VERTEX], current[EDGE], cutoff), "archived")
-    for kind, table in ((VERTEX, store.VERTEX_TABLE), (EDGE, store.EDGE_TABLE)):
-        keys = found.filter(F.col("kind") == kind).select("row_key")
-        for name, how in ((archive, "left_semi"), (graph, "left_anti")):
-            rows = current[kind].join(keys, "row_key", how).withColumn("graph_name", F.lit(name))
-            store_sink.write_rows(rows, store.table_path(target_root, table), name)
+    vertices, edges = store.stored_vertices(spark, root), store.stored_edges(spark, root)
+    times = store.scan_vertices(vertices, graph, ["row_key", "written_at"])
+    ends = stored(store.scan_edges(edges, graph, ["row_key", "from_key", "to_key", "written_at"]), "ends")
+    found = stored(stale_elements(times, ends, cutoff), "archived")
+    for kind, table, current in (
+        (VERTEX, store.VERTEX_TABLE, store.scan_vertices(vertices, graph)), (EDGE, store.EDGE_TABLE, store.scan_edges(edges, graph))
+    ):
+        keys = found.filter(F.col("kind") == kind).select("row_key", F.lit(True).alias("archived"))
+        name = F.when(F.col("archived"), archive).otherwise(graph)
+        rows = current.join(keys, "row_key", "left").withColumn("graph_name", name).drop("archived")
+        store_sink.write_rows(rows, store.table_path(target_root, table), archive, graph)
     indexed = ix.read_index_table(spark, index) if index else build_index(spark, root, graph)
     ix.write_index_table(indexed.join(found.select("kind", "row_key"), ["kind", "row_key"], "left_anti"), index_out or work_dir(spark, "index"))
     return found

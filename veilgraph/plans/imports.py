@@ -97,7 +97,7 @@ def import_purchases_job(
         raise GraphExistsError(f"graph {name!r} already exists under {target_root}")
     made = purchases(*(store.read_table(spark, root, t) for t in ("customer", "part", "orders", "lineitem")))
     for table, rows in ((store.VERTEX_TABLE, made.vertices), (store.EDGE_TABLE, made.edges)):
-        write_rows(rows.select("*", F.lit(name).alias("graph_name"), F.current_timestamp().alias("written_at")), paths[table], name, overwrite)
+        write_rows(rows.select("*", F.lit(name).alias("graph_name"), F.current_timestamp().alias("written_at")), paths[table], name, overwrite=overwrite)
     made.quarantine.write.mode("overwrite" if overwrite else "error").parquet(store.table_path(target_root, f"quarantined_{name}"))
 
     vertices = store.scan_vertices(store.stored_vertices(spark, target_root), name)

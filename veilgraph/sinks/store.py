@@ -75,11 +75,12 @@ def graph_exists(spark: SparkSession, path: str, name: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_rows(df: DataFrame, path: str, name: str, overwrite: bool = False) -> None:
-    """Write stored rows of the named graph ``name`` to the table at ``path``, beside its other graphs."""
+def write_rows(df: DataFrame, path: str, *names: str, overwrite: bool = False) -> None:
+    """Write stored rows of the named graphs ``names`` to the table at ``path``, beside its other graphs."""
     spark = df.sparkSession
-    if graph_exists(spark, path, name) and not overwrite:
-        raise GraphExistsError(f"graph {name!r} already exists under {path}")
+    for name in names:
+        if graph_exists(spark, path, name) and not overwrite:
+            raise GraphExistsError(f"graph {name!r} already exists under {path}")
     writer = df.write.partitionBy("graph_name")
     if overwrite:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -90,9 +91,9 @@ def write_rows(df: DataFrame, path: str, name: str, overwrite: bool = False) ->
 
 def save_vertices(g: Graph, root: str, name: str, overwrite: bool = False) -> None:
     """Write the graph's vertices as named graph ``name`` of the store at ``root``."""
-    write_rows(stored_vertices_of(g, name), table_path(root, VERTEX_TABLE), name, overwrite)
+    write_rows(stored_vertices_of(g, name), table_path(root, VERTEX_TABLE), name, overwrite=overwrite)
 
 
 def save_edges(g: Graph, root: str, name: str, overwrite: bool = False) -> None:
     """Write the graph's edges as named graph ``name`` of the store at ``root``."""
-    write_rows(stored_edges_of(g, name), table_path(root, EDGE_TABLE), name, overwrite)
+    write_rows(stored_edges_of(g, name), table_path(root, EDGE_TABLE), name, overwrite=overwrite)
