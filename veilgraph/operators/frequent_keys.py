@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 BROADCAST_KEYS = 100_000
 BROADCAST_ROWS = 500_000
 SALTS = 32
+FREQUENT_ROWS = 100_000  # a key with more rows is joined in several tasks
 
 
 def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, frequency: str, most: int = BROADCAST_KEYS) -> DataFrame:
@@ -30,13 +31,16 @@ def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, frequency: st
 def join_small(rows: DataFrame, table: DataFrame, key: str, most: int = BROADCAST_ROWS, salts: int = SALTS) -> DataFrame:
     """Inner join of ``rows`` to a ``table`` that is usually small.
 
-    Up to ``most`` rows of ``table`` are broadcast. A larger table is repeated for
-    each of ``salts`` numbers, and ``rows`` are dealt over them, so a key that holds a
-    large part of ``rows`` is joined in that many tasks.
+    Up to ``most`` rows of ``table`` are broadcast. A larger table is joined by a
+    shuffle. The rows of each key that has more than ``FREQUENT_ROWS`` are dealt over
+    ``salts`` tasks, and only that key's part of ``table`` is repeated for them.
     """
     if table.count() <= most:
         return rows.join(F.broadcast(table), key)
+    frequent = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > FREQUENT_ROWS))
     hashed = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashed), F.lit(salts)).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.when(F.col("_n").isNotNull(), F.pmod(F.xxhash64(*hashed), F.lit(salts)).cast("int")).otherwise(0)
+    dealt = rows.join(frequent, key, "left").withColumn("_salt", salt).drop("_n")
+    last = F.when(F.col("_n").isNotNull(), salts - 1).otherwise(0)
+    repeated = table.join(frequent, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), last))).drop("_n")
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")

@@ -231,7 +231,9 @@ def pregel_either_end(spark: SparkSession, root: str, rounds: int = 3) -> DataFr
 
 def neighbourhood_job(spark: SparkSession, root: str, centre: int = HUBS[2], reach: int = 2) -> DataFrame:
     """Everything within ``reach`` edges of a vertex, and all edges in between."""
-    part = neighbourhood(reader_graph(spark, root), centre, reach)
+    g = reader_graph(spark, root)
+    g = Graph(stored(g.vertices.select("id"), "vertices"), stored(g.edges.select("row_key", "src", "dst"), "edges"))
+    part = neighbourhood(g, centre, reach)
     null = F.lit(None)
     vertices = part.vertices.select(
         F.lit("vertex").alias("kind"), F.col("id").cast("string").alias("ref"),
