@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from helpers import data_dir
+
 from veilgraph.plans import index_jobs
 from veilgraph.schema import GRANTS, STORED_EDGE, STORED_VERTEX
 from veilgraph.session import work_dir
@@ -45,3 +47,12 @@ def test_index_follows_late_repeated_and_hidden_writes(spark):
             index_stream.compact(spark, out)
     index_stream.compact(spark, out)
     assert index_stream.read_index(spark, out).exceptAll(expected).isEmpty()
+
+
+def test_waiting_files_are_read_in_one_batch(spark):
+    root, out = work_dir(spark, "store"), work_dir(spark, "stream")
+    for table in ("graph_vertices", "graph_edges", "user_grants"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{root}/{table}.parquet")
+    index_stream.run_index_stream(spark, root, out)
+    assert spark.read.parquet(f"{out}/deltas").select("epoch").distinct().count() == 1

@@ -24,7 +24,7 @@ from veilgraph.plans.reads import user_tokens
 from veilgraph.schema import EDGE, INDEX_COLUMNS, STORED_EDGE, STORED_VERTEX, VERTEX
 from veilgraph.session import work_dir
 from veilgraph.sinks.index import element_documents
-from veilgraph.sources.store import EDGE_TABLE, VERTEX_TABLE, table_path
+from veilgraph.sources.store import EDGE_TABLE, VERTEX_TABLE, current_versions, table_path
 
 ENVELOPE = ["from_key", "to_key", "label", "visibility", "properties"]
 
@@ -36,7 +36,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, table: str, schema, files_per_batch: int = 1_000) -> DataFrame:
     """A store table as a stream of its files, oldest first.
 
     A table stored as one file is streamed from its folder with a file-name
@@ -96,7 +96,7 @@ def merged(spark: SparkSession, out: str) -> DataFrame:
     if earlier := _compacted(spark, out):
         epoch, path = earlier
         deltas = deltas.where(F.col("epoch") > epoch).drop("epoch").unionByName(spark.read.parquet(path))
-    return deltas.groupBy("kind", "row_key").agg(F.max("written_at").alias("written_at"), F.max_by("content", "written_at").alias("content"))
+    return current_versions(deltas, ["written_at", "content"], ("kind", "row_key"))
 
 
 def compact(spark: SparkSession, out: str) -> None:
