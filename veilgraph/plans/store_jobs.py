@@ -165,14 +165,14 @@ def relabel_visibility_job(
     named ``new`` before, every reader sees the same there. A second run changes nothing.
     """
     target_root = target_root or work_dir(spark, "store")
-    vertices = relabelled(store.scan_vertices(store.stored_vertices(spark, root), None), old, new)
-    edges = relabelled(store.scan_edges(store.stored_edges(spark, root), None), old, new)
-    for table, rows in ((store.VERTEX_TABLE, vertices), (store.EDGE_TABLE, edges)):
-        rows.drop("changed", "changed_properties").write.partitionBy("graph_name").parquet(store.table_path(target_root, table))
+    vertices, edges = relabelled(store.stored_vertices(spark, root), old, new), relabelled(store.stored_edges(spark, root), old, new)
+    for table, rows in ((store.VERTEX_TABLE, store.scan_vertices(vertices, None)), (store.EDGE_TABLE, store.scan_edges(edges, None))):
+        rows.write.partitionBy("graph_name").parquet(store.table_path(target_root, table))
     auth = F.when(F.col("auth") == old, new).otherwise(F.col("auth"))
     store.grants(spark, root).withColumn("auth", auth).write.parquet(store.table_path(target_root, store.GRANTS_TABLE))
+    # Counted for each stored row, so that no properties are shuffled for the list.
     changes = [
-        rows.where("changed").select(F.lit(kind).alias("kind"), "graph_name", "row_key", "visibility", "changed_properties")
+        store.current_versions(rows, ["visibility", "changed", "changed_properties"]).where("changed").select(F.lit(kind).alias("kind"), "graph_name", "row_key", "visibility", "changed_properties")
         for kind, rows in ((VERTEX, vertices), (EDGE, edges))
     ]
     return changes[0].unionByName(changes[1])
