@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilgraph.operators.frequent_keys import join_small
-from veilgraph.llm.letter_words import WORD, words
+from veilgraph.llm.letter_words import words
 from veilgraph.session import stored
 
 WINDOW = 10
@@ -117,7 +117,7 @@ def find_leaks(
     firsts = F.filter("hit", lambda w, i: ~(w - 1).eqNullSafe(F.get("hit", i - 1)))
     lasts = F.filter("hit", lambda w, i: ~(w + 1).eqNullSafe(F.get("hit", i + 1)))
     leaks = leaks.select("key", "items", F.size("hit").alias("n_hit"), F.arrays_zip(firsts.alias("first"), lasts.alias("last")).alias("spans"))
-    counted = rows.select("doc_id", "key", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = rows.select("doc_id", "key", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     return counted.join(leaks, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array().cast(leaks.schema["spans"].dataType)).alias("spans"),

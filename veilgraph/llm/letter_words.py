@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # before lower-casing
 # Bytes of UTF-8 text to those of its words; every byte between words becomes a space.
 TO_WORDS = bytes(
     ord(chr(b).lower()) if chr(b) in UPPER else b if chr(b) in LOWER or 0x30 <= b <= 0x39 or b >= 0x80 else 0x20
