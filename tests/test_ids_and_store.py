@@ -2,6 +2,7 @@
 
 import pytest
 
+from veilgraph.sources import store
 from veilgraph.graph import Graph
 from veilgraph.operators.ids import dense_ranks, parse_key
 from veilgraph.plans import access, reports, store_jobs
@@ -65,3 +66,16 @@ def test_every_reader_is_counted_in_an_empty_graph(spark):
     counts = access.user_visible_counts(spark, root, graph="no such graph").collect()
     assert len(counts) == reports.readers(spark, root).count() > 0
     assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in counts)
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(3_000).selectExpr("'main' AS graph_name", "CAST(id % 1000 AS STRING) AS row_key", "repeat('x', 20) AS visibility", "TIMESTAMP_SECONDS(id) AS written_at")
+    rows.write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    assert store.tasks_for(table, ["row_key"]) is None
+    monkeypatch.setattr(store, "TASK_BYTES", 1_000)
+    tasks = store.tasks_for(table, ["row_key"])
+    assert tasks > 8
+    current = store.current_versions(table, ["visibility", "written_at"], ["row_key"])
+    assert current.rdd.getNumPartitions() == tasks
+    assert current.count() == 1_000

@@ -12,6 +12,9 @@ are saved once, so combining whole rows before the shuffle would sort a large pa
 the table in each reading task for nothing. Callers narrow the row to the columns
 they need *before* this step, so wide values (long notes) are only shuffled when
 asked for. Only if all columns have a fixed width are rows combined before the shuffle.
+
+A task sorts its whole share of the rows, so large tables are dealt over more tasks than
+the session sets for shuffles (see :func:`tasks_for`).
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ VERTEX_COLUMNS = ("row_key", "visibility", "properties", "written_at")
 EDGE_COLUMNS = ("row_key", "from_key", "to_key", "label", "visibility", "properties", "written_at")
 
 
+TASK_BYTES = 16 << 20  # so much of the files of a table goes to one task
 FIXED_WIDTH = (T.BooleanType, T.IntegerType, T.LongType, T.DoubleType, T.TimestampType)
 
 
@@ -78,6 +82,28 @@ def reindex_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, REINDEX_TABLE)
 
 
+def tasks_for(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """How many tasks should share ``rows``, or None if the session's number for shuffles is enough.
+
+    Judged by the size of the files that the rows are read from, so nothing is read for it.
+    """
+    if rows.isStreaming:
+        return None
+    spark = rows.sparkSession
+    n_bytes = 0
+    for file in rows.select(*keys).inputFiles():
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+        n_bytes += path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+    tasks = -(-n_bytes // TASK_BYTES)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` dealt over tasks by ``keys``, over more of them the larger the files are."""
+    tasks = tasks_for(rows, keys)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def current_versions(
     stored: DataFrame,
     columns: Sequence[str | Column],
@@ -106,6 +132,7 @@ def current_versions(
             agg = F.max_by(expr, F.col(order))
             aggs.append(agg.alias(c) if isinstance(c, str) else agg)
     fixed = all(isinstance(f.dataType, FIXED_WIDTH) for f in stored.select(*columns).schema if f.name not in keys)
+    partitions = partitions or tasks_for(stored, keys)
     if partitions:
         stored = stored.repartition(partitions, *keys)
     elif not fixed:
