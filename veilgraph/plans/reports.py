@@ -42,7 +42,7 @@ def graph_catalog_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def element_versions(spark: SparkSession, root: str) -> DataFrame:
     """Per element: distinct saved versions, first and last write."""
-    versions = _stored_rows(spark, root).select("kind", "graph_name", "row_key", "written_at").distinct()
+    versions = store.dealt(_stored_rows(spark, root), ["kind", "graph_name", "row_key"]).distinct()
     return versions.groupBy("kind", "graph_name", "row_key").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("written_at").alias("first_write"),
