@@ -131,9 +131,8 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     versions that are not current; the other problems are counted on current
     elements (see :func:`element_problems`).
     """
-    copies = _stored_rows(spark, root).groupBy("kind", "graph_name", "row_key", "written_at").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    rows = store.dealt(_stored_rows(spark, root), ["kind", "graph_name", "row_key"])
+    copies = rows.groupBy("kind", "graph_name", "row_key", "written_at").agg(F.count(F.lit(1)).alias("n"))
     history = copies.groupBy("kind", "graph_name", "row_key").agg(
         F.sum(F.col("n") - 1).alias("repeated_row"), (F.count(F.lit(1)) - 1).alias("superseded")
     )
