@@ -192,12 +192,16 @@ def id_collision_report(spark: SparkSession, root: str, parsed_graph: str = "leg
 
 def hidden_by_reader(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
     """Per kind: visible and hidden current elements, and hidden property values on
-    visible elements."""
+    visible elements. Labels are judged for each stored row, so no properties are shuffled."""
     tokens = user_tokens(spark, root, user)
-    elements = store.current_elements(store.stored_vertices(spark, root), store.stored_edges(spark, root), graph)
     allowed = label_allowed("visibility", tokens)
-    denied_props = F.expr(denied_properties_sql("properties", tokens))
-    per = elements.select("kind", allowed.alias("ok"), F.when(allowed, denied_props).otherwise(0).alias("hp"))
+    denied = F.when(allowed, F.expr(denied_properties_sql("properties", tokens))).otherwise(0)
+
+    def judged(stored: DataFrame, kind: str) -> DataFrame:
+        rows = store.graph_rows(stored, graph).withColumns({"ok": allowed, "hp": denied})
+        return store.current_versions(rows, ["ok", "hp"], store.element_keys(graph)).select(F.lit(kind).alias("kind"), "ok", "hp")
+
+    per = judged(store.stored_vertices(spark, root), VERTEX).unionByName(judged(store.stored_edges(spark, root), EDGE))
     return per.groupBy("kind").agg(
         F.count_if("ok").alias("visible"),
         F.count_if(~F.col("ok")).alias("hidden"),
