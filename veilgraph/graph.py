@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from veilgraph.functions.properties import as_long, folded_value, with_folded
 from veilgraph.functions.visibility import allowed_properties_sql, label_allowed_sql, tokens_sql
 from veilgraph.schema import IN_ID_PROPERTY, OUT_ID_PROPERTY, PROPS_MAP, VERTEX_ID_PROPERTY
+from veilgraph.session import stored
 from veilgraph.sources import store
 
 
@@ -200,6 +201,7 @@ def load_graph(
     tokens: Iterable[str] | str,
     vertex_values: Values | None = None,
     edge_values: Values | None = None,
+    ends_only: bool = False,
 ) -> Graph:
     """The analytic graph of a named graph as a reader holding ``tokens`` sees it.
 
@@ -210,7 +212,9 @@ def load_graph(
     back as a bare vertex with no attribute of the hidden vertex.
 
     ``vertex_values`` and ``edge_values`` add a column for each property that a caller
-    needs by itself (see :func:`load_vertices`); it is null on bare vertices.
+    needs by itself (see :func:`load_vertices`); it is null on bare vertices. With ``ends_only``,
+    vertices have only ``id``, ``row_key`` and ``added``, and edges their ends; these are kept in the
+    shared folder, so that stored edges are read once however often the graph is used.
     """
     v = load_vertices(stored_vertices, graph, tokens, vertex_values)
     e = load_edges(stored_edges, graph, tokens, edge_values)
@@ -218,4 +222,6 @@ def load_graph(
     e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
         "row_key", "src", "dst", "from_key", "to_key", "label", "visibility", *(edge_values or {}), "properties", "props"
     )
+    if ends_only:
+        return build_graph(v.select("id", "row_key"), stored(e.select("src", "dst"), "edges"), order="row_key")
     return build_graph(v, e, order="row_key", default={"props": F.create_map().cast(PROPS_MAP)})

@@ -61,7 +61,7 @@ def pagerank(
             )
             gain = F.coalesce(F.col("s") * damping, F.lit(0.0))
             unsent = F.when(sending, 0.0).otherwise(F.col("delta")) if carry else F.lit(0.0)
-            state = state.join(sums, "id", "left").select(
+            state = state.join(sums.hint("shuffle_hash"), "id", "left").select(
                 "id",
                 "degree",
                 (F.col("rank") + gain).alias("rank"),

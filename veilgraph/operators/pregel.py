@@ -155,11 +155,11 @@ class EdgeIndex:
     def leaving(self, senders: DataFrame) -> DataFrame:
         """The edges that leave ``senders``, with the senders' payload.
 
-        The edges are read in place: a merge join on the bucket columns shuffles
-        only the senders, repeated once for each of their buckets.
+        The edges are read in place: a hash join on the bucket columns shuffles
+        only the senders, repeated once for each of their buckets, and sorts nothing.
         """
         expanded = _spread(senders, self.fanout, "__from", "__bucket")
-        return expanded.join(self.edges.hint("merge"), ["__from", "__bucket"])
+        return expanded.hint("shuffle_hash").join(self.edges, ["__from", "__bucket"])
 
     def triplets(self, state: DataFrame, active: str) -> DataFrame:
         """Edges with the ``state`` of both ends, where the ends that ``active`` asks
@@ -168,13 +168,15 @@ class EdgeIndex:
         targets = state.where("active") if active in ("in", "both") else state
         sources = sources.select("id", F.col("state").alias("src_state"), F.col("active").alias("__src_active"))
         targets = targets.select("id", F.col("state").alias("dst_state"), F.col("active").alias("__dst_active"))
-        joined = self.leaving(sources).join(_spread(targets, self.fanin, "__to", "__to_bucket"), ["__to", "__to_bucket"])
+        joined = self.leaving(sources).join(
+            _spread(targets, self.fanin, "__to", "__to_bucket").hint("shuffle_hash"), ["__to", "__to_bucket"]
+        )
         return joined.where("__src_active OR __dst_active")
 
 
 def _spread(rows: DataFrame, fanout: DataFrame, end: str, bucket: str) -> DataFrame:
     """Repeat each vertex (``id`` + payload) once for every bucket that holds edges of it."""
-    return rows.join(fanout.select(end, "__k"), F.col("id") == F.col(end)).select(
+    return rows.hint("shuffle_hash").join(fanout.select(end, "__k"), F.col("id") == F.col(end)).select(
         *[F.col(c) for c in rows.columns if c != "id"], end, F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias(bucket)
     )
 
@@ -233,7 +235,7 @@ def pregel(
             sent = F.array(*[F.struct(F.col(end).alias("id"), m.alias("msg")) for end, m in messages])
             edges = edges.withColumnsRenamed({"__from": "src", "__to": "dst"})
             combined = edges.select(F.inline(sent)).where("msg IS NOT NULL").groupBy("id").agg(merge(F.col("msg")).alias("msg"))
-            state = state.join(combined, "id", "left").select(
+            state = state.join(combined.hint("shuffle_hash"), "id", "left").select(
                 "id",
                 F.when(F.col("msg").isNotNull(), update(F.col("state"), F.col("msg")))
                 .otherwise(F.col("state"))

@@ -39,12 +39,12 @@ SINCE = {"since": ("since", as_timestamp)}
 
 def reader_graph(
     spark: SparkSession, root: str, graph: str = "main", user: str = "user_001",
-    vertex_values: Values | None = None, edge_values: Values | None = None,
+    vertex_values: Values | None = None, edge_values: Values | None = None, ends_only: bool = False,
 ) -> Graph:
     """The analytic graph of ``graph`` as ``user`` sees it (ids from reserved properties)."""
     return load_graph(
         store.stored_vertices(spark, root), store.stored_edges(spark, root), graph, user_tokens(spark, root, user),
-        vertex_values, edge_values,
+        vertex_values, edge_values, ends_only,
     )
 
 
@@ -63,7 +63,7 @@ def connected_components(spark: SparkSession, root: str, graph: str = "main", us
 def strong_components(spark: SparkSession, root: str, graph: str = "main", user: str = "user_001") -> DataFrame:
     """Circular structures: every graph vertex with the smallest id that it reaches and that reaches it,
     and how many vertices share that id."""
-    g = reader_graph(spark, root, graph, user)
+    g = reader_graph(spark, root, graph, user, ends_only=True)
     found = cycles.strong_components(g.edges.select("src", "dst"))
     members = g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     members = stored(members, "members")
@@ -188,7 +188,7 @@ def group_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def pregel(spark: SparkSession, root: str, rounds: int = 3) -> DataFrame:
     """Three rounds of: every vertex adds the count of messages along its in-edges."""
-    g = reader_graph(spark, root)
+    g = reader_graph(spark, root, ends_only=True)
     out = run_pregel(
         Graph(g.vertices.select("id"), g.edges.select("src", "dst")),
         initial_state=F.lit(0).cast("bigint"),
@@ -207,13 +207,12 @@ def pregel_either_end(spark: SparkSession, root: str, rounds: int = 3) -> DataFr
     States start as numbers of out-edges. One run for each rule of which edges are
     active after the first round: those whose source, target, either end or both received a message.
     """
-    g = reader_graph(spark, root)
+    g = reader_graph(spark, root, ends_only=True)
     degrees = stored(structure.degrees(g).select("id", "out_degree"), "degrees")
-    edges = stored(g.edges.select("src", "dst"), "edges")
     one = F.lit(1).cast("long")
     runs = [
         run_pregel(
-            Graph(degrees, edges),
+            Graph(degrees, g.edges),
             initial_state=F.col("out_degree"),
             initial_message=F.lit(0).cast("long"),
             update=lambda state, received: state + received,
@@ -298,7 +297,7 @@ def _plain(g: Graph) -> Graph:
 
 def pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank to tolerance 1e-4, reset 0.15, scaled to sum to the vertex count."""
-    return pr.pagerank(_plain(reader_graph(spark, root)), tol=1e-4, reset=0.15)
+    return pr.pagerank(_plain(reader_graph(spark, root, ends_only=True)), tol=1e-4, reset=0.15)
 
 
 def pagerank_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -312,7 +311,7 @@ def pagerank_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def pagerank_bounded(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
     """PageRank within ``relative_error`` of the fixed point."""
-    return pr.pagerank_within(_plain(reader_graph(spark, root)), relative_error=relative_error)
+    return pr.pagerank_within(_plain(reader_graph(spark, root, ends_only=True)), relative_error=relative_error)
 
 
 def preview_vertices(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
