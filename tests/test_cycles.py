@@ -46,6 +46,12 @@ def test_components_of_made_up_graphs(spark):
     assert cycles.strong_components(spark.createDataFrame([(4, 4)], "a long, b long")).isEmpty()
 
 
+def test_edges_on_no_cycle_are_left_out(spark):
+    ring, chain = [(1, 2), (2, 3), (3, 1)], [(3, 4), (4, 5), (7, 6), (6, 1)]
+    kept = cycles._inner(spark.createDataFrame(ring + chain, "src long, dst long"))
+    assert sorted(map(tuple, kept.select("src", "dst").collect())) == ring
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_query_on_stored_graphs(spark, scale):
     root = data_dir(scale)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from veilgraph.graph import Graph
-from veilgraph.operators.pregel import pregel
+from veilgraph.operators.pregel import EdgeIndex, pregel
 
 VERTICES = range(12)
 RNG = random.Random(5)
@@ -58,6 +58,33 @@ def test_three_rounds_forwards(spark):
     assert {r["id"]: r["state"] for r in out.collect()} == {0: 100, 1: 101, 2: 104, 3: 103, 4: 103}
 
 
+def test_a_run_until_nothing_changes_ends_on_a_cycle(spark):
+    edges = spark.createDataFrame([(i, (i + 1) % 6) for i in range(6)], "src bigint, dst bigint")
+    out = pregel(
+        Graph(edges.select(F.col("src").alias("id")), edges), F.col("id") + 10, F.lit(100).cast("bigint"), F.least, F.min,
+        max_iter=50, to_dst=F.col("src_state"), until_stable=True, with_active=True, partitions=2,
+    )
+    assert {tuple(r) for r in out.collect()} == {(v, 10, False) for v in range(6)}
+
+
+@pytest.mark.parametrize("active", ["in", "both"])
+def test_a_run_can_be_continued_over_the_same_index(spark, active):
+    edges = spark.createDataFrame(EDGES, "src bigint, dst bigint, weight bigint")
+    index = EdgeIndex(edges, columns=["weight"], both_ends=True)
+    reached = F.col("src_state") + F.col("weight")
+
+    def run(vertices, state, rounds, **options):
+        return pregel(
+            Graph(vertices, edges), state, F.lit(1_000), F.least, F.min, max_iter=rounds,
+            to_dst=F.when(reached < F.col("dst_state"), reached), to_src=F.when(F.col("dst_state") % 2 == 1, F.col("dst_state") - 7),
+            active=active, both_ends=True, edge_columns=["weight"], index=index, **options,
+        )
+
+    first = run(spark.createDataFrame([(v,) for v in VERTICES], "id bigint"), F.col("id") + 100, 1, with_active=True)
+    out = run(first, F.col("state"), 2, start_active=F.col("active"))
+    assert {r["id"]: r["state"] for r in out.collect()} == plain(active, 3)
+
+
 def test_unknown_direction(spark):
     empty = spark.createDataFrame([], "id bigint, src bigint, dst bigint")
     with pytest.raises(ValueError):

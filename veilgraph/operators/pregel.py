@@ -194,6 +194,11 @@ def pregel(
     both_ends: bool = False,
     edge_columns: Sequence[str] = (),
     rounds_per_job: int = 1,
+    until_stable: bool = False,
+    start_active: Column | None = None,
+    with_active: bool = False,
+    index: EdgeIndex | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Pregel-style message passing. Returns ``id, state``.
 
@@ -211,6 +216,12 @@ def pregel(
     and commutative). A vertex that received one runs ``update(state, combined)``
     and is active in the next round; others keep their state. Stops when no message
     is sent or after ``max_iter`` rounds. The ends of all edges must be vertices.
+
+    With ``until_stable``, only vertices whose state a message changed are active in the
+    next round. A run can be continued: ``with_active`` returns the column ``active`` too, and
+    ``start_active`` says which vertices are active at first. Several runs over the
+    same edges can share one ``index``, made with the same ``edge_columns`` and ``both_ends``.
+    The vertices are dealt over ``partitions`` tasks, or as many as the session sets for shuffles.
     """
     if active not in ("out", "in", "either", "both"):
         raise ValueError(f"active must be out, in, either or both, got {active!r}")
@@ -218,13 +229,14 @@ def pregel(
     if not messages:
         raise ValueError("give to_dst, to_src or both")
     both_ends = both_ends or active != "out"
-    n = shuffle_partitions(g.vertices)
+    n = index.partitions if index else partitions or shuffle_partitions(g.vertices)
     keeper = RoundKeeper(g.vertices.sparkSession, rounds_per_job)
-    index = EdgeIndex(g.edges, columns=edge_columns, partitions=n, both_ends=both_ends)
+    index = index or EdgeIndex(g.edges, columns=edge_columns, partitions=n, both_ends=both_ends)
+    start_active = F.lit(True) if start_active is None else start_active
     state = g.vertices.select(
-        "id", update(initial_state, initial_message).alias("state"), F.lit(True).alias("active")
+        "id", update(initial_state, initial_message).alias("state"), start_active.alias("active")
     ).repartition(n, "id")
-    state, remaining = keeper.keep(state, F.col("active"))
+    state, remaining = keeper.keep(state, F.col("active"), buckets=n)
     done = 0
     while remaining and done < max_iter:
         for _ in range(min(keeper.rounds_per_job, max_iter - done)):
@@ -235,13 +247,11 @@ def pregel(
             sent = F.array(*[F.struct(F.col(end).alias("id"), m.alias("msg")) for end, m in messages])
             edges = edges.withColumnsRenamed({"__from": "src", "__to": "dst"})
             combined = edges.select(F.inline(sent)).where("msg IS NOT NULL").groupBy("id").agg(merge(F.col("msg")).alias("msg"))
+            received = F.col("msg").isNotNull()
+            new = F.when(received, update(F.col("state"), F.col("msg"))).otherwise(F.col("state"))
             state = state.join(combined.hint("shuffle_hash"), "id", "left").select(
-                "id",
-                F.when(F.col("msg").isNotNull(), update(F.col("state"), F.col("msg")))
-                .otherwise(F.col("state"))
-                .alias("state"),
-                F.col("msg").isNotNull().alias("active"),
+                "id", new.alias("state"), (received & ~new.eqNullSafe(F.col("state")) if until_stable else received).alias("active")
             )
             done += 1
-        state, remaining = keeper.keep(state, F.col("active"))
-    return state.select("id", "state")
+        state, remaining = keeper.keep(state, F.col("active"), buckets=n)
+    return state.select("id", "state", *(["active"] if with_active else []))
