@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from veilgraph.operators import frequent_keys
+from veilgraph.operators import frequent_keys, pregel
 from veilgraph.plans import analytics, reads, reports, store_jobs
 
 import helpers
@@ -65,3 +65,11 @@ def test_only_frequent_keys_repeat_the_table_of_a_join(spark, monkeypatch):
     rows = spark.range(100).selectExpr("id AS n", "if(id < 50, 0, id) AS key")
     joined = frequent_keys.join_small(rows, spark.range(200).selectExpr("id AS key", "-id AS value"), "key", most=0, salts=4)
     assert sorted(map(tuple, joined.select("n", "key", "value").collect())) == [(n, n * (n >= 50), -n * (n >= 50)) for n in range(100)]
+
+
+def test_runs_over_the_same_edges_lay_them_out_once(spark, monkeypatch):
+    made, index = [], pregel.EdgeIndex
+    for module in (pregel, analytics):
+        monkeypatch.setattr(module, "EdgeIndex", lambda *args, **options: made.append(index(*args, **options)) or made[-1], raising=False)
+    analytics.pregel_either_end(spark, helpers.data_dir("sf0.001"), rounds=1)
+    assert len(made) == 1

@@ -19,6 +19,7 @@ from veilgraph.operators import pagerank as pr
 from veilgraph.operators import components, cycles, paths, spread, structure, transform, triangles
 from veilgraph.operators.frequent_keys import join_small
 from veilgraph.operators.neighbourhood import neighbourhood
+from veilgraph.operators.pregel import EdgeIndex
 from veilgraph.operators.pregel import pregel as run_pregel
 from veilgraph.plans.reads import user_tokens
 from veilgraph.session import stored
@@ -209,20 +210,29 @@ def pregel_either_end(spark: SparkSession, root: str, rounds: int = 3) -> DataFr
     """
     g = reader_graph(spark, root, ends_only=True)
     degrees = stored(structure.degrees(g).select("id", "out_degree"), "degrees")
+    index = EdgeIndex(g.edges, both_ends=True)
     one = F.lit(1).cast("long")
-    runs = [
-        run_pregel(
-            Graph(degrees, g.edges),
-            initial_state=F.col("out_degree"),
+
+    def run(vertices: DataFrame, state: str, active: str, max_iter: int, **options) -> DataFrame:
+        return run_pregel(
+            Graph(vertices, g.edges),
+            initial_state=F.col(state),
             initial_message=F.lit(0).cast("long"),
             update=lambda state, received: state + received,
             merge=F.sum,
-            max_iter=rounds,
+            max_iter=max_iter,
             to_dst=F.when(F.col("dst_state") < F.col("src_state"), one),
             to_src=F.when(F.col("src_state") < F.col("dst_state"), one),
             active=active,
             both_ends=True,
-        ).select(F.lit(active).alias("active"), "id", "state")
+            index=index,
+            **options,
+        )
+
+    # All edges are active in the first round, so it is the same under each rule.
+    first = run(degrees, "out_degree", "either", min(rounds, 1), with_active=True)
+    runs = [
+        run(first, "state", active, rounds - 1, start_active=F.col("active")).select(F.lit(active).alias("active"), "id", "state")
         for active in ("out", "in", "either", "both")
     ]
     return reduce(DataFrame.unionByName, runs)
