@@ -2,7 +2,7 @@
 
 import pytest
 
-from veilgraph.graph import Graph
+from veilgraph.graph import Graph, build_graph, load_graph
 from veilgraph.operators.ids import dense_ranks, parse_key
 from veilgraph.plans import access, reports, store_jobs
 from veilgraph.schema import PROPERTY
@@ -79,3 +79,21 @@ def test_large_tables_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
     current = store.current_versions(table, ["visibility", "written_at"], ["row_key"])
     assert current.rdd.getNumPartitions() == tasks
     assert current.count() == 1_000
+
+
+def test_vertices_of_large_graphs_are_dealt_over_more_tasks(spark, monkeypatch):
+    root = helpers.data_dir("sf0.001")
+    tables = store.stored_vertices(spark, root), store.stored_edges(spark, root)
+    want = helpers.spark_rows(load_graph(*tables, "main", ["vis1"]).vertices)
+    monkeypatch.setattr(store, "TASK_BYTES", 2_000)
+    vertices = load_graph(*tables, "main", ["vis1"]).vertices
+    assert vertices.rdd.getNumPartitions() == store.tasks_for(tables[0], ["row_key"]) > 8
+    assert helpers.spark_rows(vertices) == want
+
+
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_each_edge_end_is_one_vertex(spark, partitions):
+    vertices = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id long, row_key string")
+    edges = spark.createDataFrame([(1, 1), (1, 5), (1, 5), (5, 6), (None, 2)], "src long, dst long")
+    found = build_graph(vertices, edges, partitions=partitions).vertices.collect()
+    assert sorted(map(tuple, found), key=str) == [(1, "b", False), (2, "c", False), (5, None, True), (6, None, True), (None, None, True)]

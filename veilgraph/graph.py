@@ -150,6 +150,7 @@ def build_graph(
     edges: DataFrame,
     order: str = "row_key",
     default: dict[str, Column] | None = None,
+    partitions: int | None = None,
 ) -> Graph:
     """Make a graph from a vertex table (``id`` + attributes) and an edge table.
 
@@ -159,8 +160,9 @@ def build_graph(
     nulls on stored vertices are never replaced.
 
     One aggregate over the union of vertex rows and edge ends builds the vertex
-    table; it combines map-side, so a hub named by millions of edges costs one
-    row per map task in the shuffle.
+    table. Edge ends are made distinct first, by their id alone, so a hub named by
+    millions of edges is one row, and no task sorts a row for every edge. The vertex
+    table is partitioned by id, over ``partitions`` tasks if given.
     """
     attrs = [c for c in vertices.columns if c != "id"]
     if order not in attrs:
@@ -168,16 +170,15 @@ def build_graph(
     marked = vertices.select(
         "id", *attrs, F.lit(True).alias("__stored")
     )
-    ends = (
-        edges.select(F.col("src").alias("id"))
-        .unionByName(edges.select(F.col("dst").alias("id")))
-    )
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     end_rows = ends.select(
         "id",
         *[F.lit(None).cast(vertices.schema[a].dataType).alias(a) for a in attrs],
         F.lit(None).cast("boolean").alias("__stored"),
     )
     merged = marked.unionByName(end_rows)
+    if partitions:
+        merged = merged.repartition(partitions, "id")
     aggs = [F.max(order).alias(order)] + [
         F.max_by(a, F.col(order)).alias(a) for a in attrs if a != order
     ]
@@ -224,4 +225,5 @@ def load_graph(
     )
     if ends_only:
         return build_graph(v.select("id", "row_key"), stored(e.select("src", "dst"), "edges"), order="row_key")
-    return build_graph(v, e, order="row_key", default={"props": F.create_map().cast(PROPS_MAP)})
+    tasks = store.tasks_for(stored_vertices, ["row_key"])
+    return build_graph(v, e, order="row_key", default={"props": F.create_map().cast(PROPS_MAP)}, partitions=tasks)
